@@ -382,7 +382,9 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
     legs = cut_lineage(legs.select("command_id", "seq", "sender", "receiver", "pct"))
     st = start.select(F.col("holder").alias("_h"), "security", F.col("quantity").alias("q0"))
     opening = legs.join(st, legs["sender"] == st["_h"], "inner").drop("_h")
-    opening = cut_lineage(opening.select("command_id", "seq", "sender", "receiver", "pct", "security", "q0"))
+    opening = cut_lineage(
+        opening.select("command_id", "seq", "sender", "receiver", "pct", "security", "q0", F.lit(True).alias("held"))
+    )
     if fixed is None:
         fixed = spark.createDataFrame([], "command_id long, seq int, receiver string, security string, credit long")
     fixed = fixed.select("command_id", "seq", "receiver", "security", "credit")
@@ -408,22 +410,24 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
             "command_id", F.col("receiver").alias("sender"), "security"
         ).distinct()
         via_receipts = legs.join(received_secs, ["command_id", "sender"]).select(
-            "command_id", "seq", "sender", "receiver", "pct", "security", F.lit(None).cast("long").alias("q0")
+            "command_id", "seq", "sender", "receiver", "pct", "security", F.lit(None).cast("long").alias("q0"),
+            F.lit(False).alias("held"),
         )
         cand = (
             opening.unionByName(via_receipts)
             .groupBy("command_id", "seq", "sender", "receiver", "pct", "security")
-            .agg(F.max("q0").alias("q0"))
+            .agg(F.max("q0").alias("q0"), F.max("held").alias("held"))
         )
         ev = cand.select(
             "command_id", F.col("sender").alias("name"), "security", "seq",
             F.lit(None).cast("long").alias("credit"), F.lit(True).alias("is_leg"),
-            "receiver", "pct", "q0",
+            "receiver", "pct", "q0", "held",
         ).unionByName(
             receipts.select(
                 "command_id", F.col("receiver").alias("name"), "security", "seq", "credit",
                 F.lit(False).alias("is_leg"), F.lit(None).cast("string").alias("receiver"),
                 F.lit(None).cast("int").alias("pct"), F.lit(None).cast("long").alias("q0"),
+                F.lit(False).alias("held"),
             )
         )
         w = (
@@ -435,7 +439,7 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
             "*",
             F.sum("credit").over(w).alias("_in"),
             F.count("credit").over(w).alias("_n_in"),
-        ).where(F.col("is_leg") & (F.col("q0").isNotNull() | (F.col("_n_in") > 0)))
+        ).where(F.col("is_leg") & (F.col("held") | (F.col("_n_in") > 0)))
         base = F.coalesce(F.col("q0"), F.lit(0).cast("long")) + F.coalesce(F.col("_in"), F.lit(0).cast("long"))
         new = cut_lineage(
             looked.select(
