@@ -156,3 +156,73 @@ def similar_holder_names(names: DataFrame) -> DataFrame:
     normal = distinct.withColumn("normal_name", normal_name(F.col("name")))
     counts = normal.groupBy("normal_name").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
     return normal.join(counts, "normal_name").select("normal_name", "name", "variants")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
+
+
+def _verdicts_cte() -> str:
+    from ledgerflow.operators.validation import VERDICTS_CTE
+
+    return VERDICTS_CTE
+
+
+OUTCOME_CTE = _verdicts_cte() + """,
+outcome AS (
+  SELECT l.*, coalesce(r.reject_reason, 'ACCEPTED') AS verdict
+  FROM legs l LEFT JOIN rejected r ON l.command_id = r.command_id AND l.seq = r.seq)"""
+
+REJECTION_SUMMARY_SQL = f"""WITH {OUTCOME_CTE}
+SELECT mode, verdict, count(*) AS legs, count(DISTINCT command_id) AS commands FROM outcome GROUP BY mode, verdict"""
+
+COMMAND_OUTCOMES_SQL = f"""WITH {OUTCOME_CTE},
+per AS (SELECT command_id, count(*) AS legs, count(*) FILTER (WHERE verdict = 'ACCEPTED') AS accepted_legs,
+               min(submitted_at) AS first_submitted FROM outcome GROUP BY command_id)
+SELECT command_id, legs, accepted_legs,
+       CASE WHEN accepted_legs = legs THEN 'accepted' WHEN accepted_legs = 0 THEN 'rejected' ELSE 'partial' END
+         AS outcome,
+       first_submitted
+FROM per"""
+
+DAILY_REQUEST_VOLUME_SQL = f"""WITH {OUTCOME_CTE}
+SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day, count(*) AS legs,
+       count(DISTINCT command_id) AS commands, count(*) FILTER (WHERE verdict = 'ACCEPTED') AS accepted_legs
+FROM outcome GROUP BY 1"""
+
+SENDER_ACTIVITY_SQL = f"""WITH {OUTCOME_CTE}
+SELECT sender, count(DISTINCT command_id) AS commands, count(*) AS legs,
+       count(*) FILTER (WHERE verdict = 'ACCEPTED') AS accepted_legs,
+       CAST(coalesce(sum(pct) FILTER (WHERE verdict = 'ACCEPTED'), 0) AS BIGINT) AS accepted_pct
+FROM outcome WHERE NOT malformed GROUP BY sender"""
+
+RECEIVER_FAN_IN_SQL = f"""WITH {OUTCOME_CTE}
+SELECT receiver, count(DISTINCT sender) AS senders, count(*) AS legs, count(DISTINCT command_id) AS commands
+FROM outcome WHERE NOT malformed AND verdict = 'ACCEPTED' GROUP BY receiver"""
+
+TRANSFER_PAIRS_SQL = """
+SELECT sender, receiver, count(*) AS transfers, CAST(sum(pct) AS BIGINT) AS total_pct,
+       count(DISTINCT command_id) AS commands
+FROM transfer_history GROUP BY sender, receiver"""
+
+APPROX_TOP_RECEIVERS_SQL = """
+WITH dd_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY command_id, seq
+                               ORDER BY received_at DESC, pct_text ASC NULLS LAST, sender ASC NULLS LAST,
+                                        receiver ASC NULLS LAST, mode ASC NULLS LAST, submitted_at ASC) AS rn
+  FROM transfer_requests),
+dd AS (SELECT * FROM dd_ranked WHERE rn = 1 AND receiver IS NOT NULL),
+c AS (SELECT receiver, count(*) AS legs_estimate FROM dd GROUP BY receiver)
+SELECT receiver, legs_estimate FROM c WHERE legs_estimate >= 0.005 * (SELECT count(*) FROM dd)"""
+
+SIMILAR_HOLDER_NAMES_SQL = """
+WITH names AS (
+  SELECT DISTINCT name FROM (
+    SELECT holder AS name FROM holdings
+    UNION ALL SELECT sender FROM transfer_history UNION ALL SELECT receiver FROM transfer_history
+    UNION ALL SELECT sender FROM transfer_requests UNION ALL SELECT receiver FROM transfer_requests)
+  WHERE name IS NOT NULL),
+normal AS (SELECT name, lower(regexp_replace(name, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS normal_name
+           FROM names),
+counts AS (SELECT normal_name, count(*) AS variants FROM normal GROUP BY normal_name HAVING count(*) >= 2)
+SELECT n.normal_name, n.name, c.variants FROM normal n JOIN counts c ON n.normal_name = c.normal_name"""

@@ -183,3 +183,67 @@ def approx_quantity_quantiles(current: DataFrame, accuracy: int = 10000) -> Data
             F.col("_p")[2].alias("p99"),
         )
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views holdings / transfer_history /
+# transfer_requests) stating what the jobs above return; used by the tests.
+
+CURRENT_HOLDINGS_CTE = """
+cur_ranked AS (
+  SELECT security, holder, quantity, written_at,
+         row_number() OVER (PARTITION BY security, holder
+                            ORDER BY written_at DESC, quantity DESC NULLS LAST) AS rn
+  FROM holdings),
+cur_versions AS (
+  SELECT security, holder, count(*) AS versions
+  FROM (SELECT DISTINCT security, holder, quantity, written_at FROM holdings)
+  GROUP BY security, holder),
+cur AS (
+  SELECT r.security, r.holder, r.quantity, r.written_at, CAST(v.versions AS BIGINT) AS versions
+  FROM cur_ranked r JOIN cur_versions v ON r.security = v.security AND r.holder = v.holder
+  WHERE r.rn = 1)"""
+
+CURRENT_HOLDINGS_SQL = f"WITH {CURRENT_HOLDINGS_CTE} SELECT * FROM cur"
+
+HOLDINGS_AS_OF_SQL = """
+SELECT security, holder, quantity, written_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY security, holder
+                               ORDER BY written_at DESC, quantity DESC NULLS LAST) AS rn
+  FROM holdings WHERE written_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00')
+WHERE rn = 1"""
+
+SECURITY_TOTALS_SQL = f"""WITH {CURRENT_HOLDINGS_CTE}
+SELECT security, count(*) AS positions,
+       count(*) FILTER (WHERE quantity IS NULL) AS null_positions,
+       count(*) FILTER (WHERE quantity = 0) AS zero_positions,
+       count(*) FILTER (WHERE quantity < 0) AS negative_positions,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total
+FROM cur GROUP BY security"""
+
+OWNERSHIP_PERCENT_SQL = f"""WITH {CURRENT_HOLDINGS_CTE},
+tot AS (SELECT security, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total FROM cur GROUP BY security)
+SELECT c.security, c.holder, c.quantity, t.total,
+       CASE WHEN c.quantity IS NULL OR t.total = 0 THEN NULL
+            ELSE CAST(c.quantity AS DOUBLE) / CAST(t.total AS DOUBLE) END AS fraction
+FROM cur c JOIN tot t ON c.security = t.security"""
+
+TOP_HOLDERS_PER_SECURITY_SQL = f"""WITH {CURRENT_HOLDINGS_CTE}
+SELECT security, CAST(rank AS INTEGER) AS rank, holder, quantity FROM (
+  SELECT security, holder, quantity,
+         row_number() OVER (PARTITION BY security ORDER BY quantity DESC, holder ASC) AS rank
+  FROM cur WHERE quantity IS NOT NULL)
+WHERE rank <= 10"""
+
+HOLDER_PORTFOLIO_SQL = f"""WITH {CURRENT_HOLDINGS_CTE},
+agg AS (SELECT holder, count(*) AS positions, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total,
+               max(quantity) AS max_quantity FROM cur GROUP BY holder)
+SELECT a.holder, a.positions, a.total, a.max_quantity,
+       (SELECT min(c.security) FROM cur c WHERE c.holder = a.holder AND c.quantity = a.max_quantity) AS top_security
+FROM agg a"""
+
+ZERO_POSITIONS_SQL = f"""WITH {CURRENT_HOLDINGS_CTE},
+ph AS (SELECT holder, count(*) AS holder_positions,
+              bool_and(coalesce(quantity = 0, false)) AS holder_all_zero FROM cur GROUP BY holder)
+SELECT c.security, c.holder, ph.holder_positions, ph.holder_all_zero
+FROM cur c JOIN ph ON c.holder = ph.holder WHERE c.quantity = 0"""

@@ -114,3 +114,62 @@ def legs_union(legs: DataFrame, current: DataFrame) -> DataFrame:
 def merge_positions(stacked: DataFrame) -> DataFrame:
     """Sum stacked rows to one position per (security, holder), 64-bit."""
     return stacked.groupBy(*S.KEY).agg(F.sum("quantity").cast("long").alias("quantity"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
+
+
+def _verdicts_cte() -> str:
+    from ledgerflow.operators.validation import VERDICTS_CTE
+
+    return VERDICTS_CTE
+
+
+# trunc(q * pct / 100) toward zero, exact: a 128-bit product and integer division.
+_AMOUNT = "CAST((CAST(coalesce(c.quantity, 0) AS HUGEINT) * v.pct) // 100 AS BIGINT)"
+
+AMOUNTS_CTE = _verdicts_cte() + f""",
+amounts AS (
+  SELECT v.command_id, v.seq, c.security, v.sender, v.receiver, coalesce(c.quantity, 0) AS quantity,
+         v.pct, {_AMOUNT} AS amount, v.mode
+  FROM verdicts v JOIN cur c ON c.holder = v.sender
+  WHERE v.reject_reason IS NULL AND v.mode IN ('new', 'existing')),
+tlegs AS (
+  SELECT command_id, seq, security, 'debit' AS side, sender AS holder, quantity - amount AS quantity, mode, receiver
+  FROM amounts
+  UNION ALL
+  SELECT command_id, seq, security, 'credit', receiver, amount, mode, receiver FROM amounts),
+lu AS (
+  SELECT security, holder, quantity FROM tlegs WHERE mode = 'existing'
+  UNION ALL
+  SELECT security, holder, coalesce(quantity, 0) FROM cur
+  WHERE holder IN (SELECT receiver FROM tlegs WHERE mode = 'existing'))"""
+
+TRANSFER_AMOUNT_SQL = f"""WITH {AMOUNTS_CTE}
+SELECT command_id, seq, security, sender, receiver, quantity, pct, amount FROM amounts"""
+
+TRANSFER_LEGS_SQL = f"""WITH {AMOUNTS_CTE}
+SELECT command_id, seq, security, side, holder, quantity FROM tlegs"""
+
+LEGS_UNION_SQL = f"WITH {AMOUNTS_CTE} SELECT * FROM lu"
+
+MERGE_POSITIONS_SQL = f"""WITH {AMOUNTS_CTE}
+SELECT security, holder, CAST(sum(quantity) AS BIGINT) AS quantity FROM lu GROUP BY security, holder"""
+
+CREDIT_LEGS_SQL = f"""WITH {_verdicts_cte()}
+SELECT v.command_id, v.seq, c.security, v.receiver AS holder, {_AMOUNT} AS quantity
+FROM valid_batch v JOIN cur c ON c.holder = v.sender
+WHERE v.command_id IN (SELECT command_id FROM gate WHERE senders_under >= 1)"""
+
+SENDER_POSITIONS_JOIN_SQL = f"""WITH {_verdicts_cte()}
+SELECT t.command_id, c.security, c.holder, c.quantity, t.total_pct
+FROM totals t JOIN cur c ON c.holder = t.sender"""
+
+SENDER_DEBIT_SQL = f"""WITH {_verdicts_cte()}
+SELECT t.command_id, c.security, c.holder, t.total_pct, coalesce(c.quantity, 0) AS quantity_before,
+       CAST(trunc(CAST(coalesce(c.quantity, 0) AS DOUBLE)
+                  - (CAST(t.total_pct AS DOUBLE) / 100) * CAST(coalesce(c.quantity, 0) AS DOUBLE)) AS BIGINT)
+         AS quantity
+FROM totals t JOIN cur c ON c.holder = t.sender
+WHERE t.command_id IN (SELECT command_id FROM gate WHERE senders_under >= 1)"""

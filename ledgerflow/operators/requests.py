@@ -10,15 +10,17 @@ from ledgerflow.functions import parse_pct, strip_control
 
 RAW_COLUMNS = [f.name for f in S.REQUESTS_RAW.fields]
 
-# Latest received copy first; then the smallest text, by code point, null last.
-_VERSION_ORDER = [
-    F.col("received_at").desc(),
-    F.col("pct_text").asc_nulls_last(),
-    F.col("sender").asc_nulls_last(),
-    F.col("receiver").asc_nulls_last(),
-    F.col("mode").asc_nulls_last(),
-    F.col("submitted_at").asc_nulls_last(),
-]
+
+def _version_order() -> list:
+    """Latest received copy first; then the smallest text, by code point, null last."""
+    return [
+        F.col("received_at").desc(),
+        F.col("pct_text").asc_nulls_last(),
+        F.col("sender").asc_nulls_last(),
+        F.col("receiver").asc_nulls_last(),
+        F.col("mode").asc_nulls_last(),
+        F.col("submitted_at").asc_nulls_last(),
+    ]
 
 
 def request_dedupe(raw: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def request_dedupe(raw: DataFrame) -> DataFrame:
     A single shuffle on the leg key; the window keeps the first row per key
     and counts the key's rows in the same pass.
     """
-    w = Window.partitionBy(*S.LEG_KEY).orderBy(*_VERSION_ORDER)
+    w = Window.partitionBy(*S.LEG_KEY).orderBy(*_version_order())
     wall = Window.partitionBy(*S.LEG_KEY)
     return (
         raw.select(*RAW_COLUMNS)
@@ -118,3 +120,65 @@ def late_request_report(deduped: DataFrame, threshold_seconds: int = 3600) -> Da
         "received_at",
         F.floor(delay_us / F.lit(1_000_000)).cast("long").alias("delay_seconds"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
+
+REQUEST_DEDUPE_CTE = """
+dd_ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY command_id, seq
+                            ORDER BY received_at DESC, pct_text ASC NULLS LAST, sender ASC NULLS LAST,
+                                     receiver ASC NULLS LAST, mode ASC NULLS LAST, submitted_at ASC) AS rn,
+         count(*) OVER (PARTITION BY command_id, seq) AS copies
+  FROM transfer_requests),
+dd AS (
+  SELECT command_id, seq, mode, sender, receiver, pct_text, submitted_at, received_at,
+         CAST(copies AS BIGINT) AS copies
+  FROM dd_ranked WHERE rn = 1)"""
+
+REQUEST_DEDUPE_SQL = f"WITH {REQUEST_DEDUPE_CTE} SELECT * FROM dd"
+
+
+def _legs_cte() -> str:
+    from ledgerflow.functions.columns import _decimal_digit_map
+
+    src, dst = _decimal_digit_map()
+    strip = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return f"""
+legs_m AS (
+  SELECT *, CASE WHEN mode IN ('new', 'existing', 'batch') THEN mode END AS m FROM dd),
+legs_t AS (
+  SELECT command_id, seq, m AS mode,
+         CASE WHEN m = 'batch' THEN {strip.format(c='sender')} ELSE sender END AS sender,
+         CASE WHEN m = 'batch' THEN {strip.format(c='receiver')} ELSE receiver END AS receiver,
+         CASE WHEN regexp_full_match(pct_text, '[+-]?\\p{{Nd}}+')
+              THEN TRY_CAST(translate(pct_text, '{src}', '{dst}') AS INTEGER) END AS pct,
+         submitted_at, received_at,
+         mode AS raw_mode, sender AS raw_sender, receiver AS raw_receiver, pct_text
+  FROM legs_m),
+legs AS (
+  SELECT *, (mode IS NULL OR sender IS NULL OR receiver IS NULL OR pct IS NULL) AS malformed FROM legs_t)"""
+
+
+REQUEST_LEGS_CTE = REQUEST_DEDUPE_CTE + "," + _legs_cte()
+
+REQUEST_INGEST_SQL = f"""WITH {REQUEST_LEGS_CTE}
+SELECT command_id, seq, mode, sender, receiver, pct, submitted_at, received_at, malformed FROM legs"""
+
+DUPLICATE_REQUESTS_SQL = """
+WITH v AS (SELECT command_id, seq, mode, sender, receiver, pct_text, submitted_at, received_at, count(*) AS n
+           FROM transfer_requests GROUP BY ALL),
+per AS (SELECT command_id, seq, CAST(sum(n) AS BIGINT) AS copies, count(*) AS versions FROM v GROUP BY command_id, seq),
+texts AS (SELECT command_id, seq, count(*) AS texts FROM
+          (SELECT DISTINCT command_id, seq, mode, sender, receiver, pct_text FROM transfer_requests)
+          GROUP BY command_id, seq)
+SELECT per.command_id, per.seq, per.copies, per.versions, texts.texts > 1 AS corrected
+FROM per JOIN texts ON per.command_id = texts.command_id AND per.seq = texts.seq
+WHERE per.copies > 1"""
+
+LATE_REQUEST_REPORT_SQL = f"""WITH {REQUEST_DEDUPE_CTE}
+SELECT command_id, seq, submitted_at, received_at,
+       CAST((epoch_us(received_at) - epoch_us(submitted_at)) // 1000000 AS BIGINT) AS delay_seconds
+FROM dd WHERE epoch_us(received_at) - epoch_us(submitted_at) > 3600000000"""

@@ -393,3 +393,142 @@ def batch_chain_depth(verdicts: DataFrame) -> DataFrame:
     return depth.groupBy("command_id").agg(
         F.count(F.lit(1)).alias("legs"), F.max("depth").cast("int").alias("max_depth")
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return; used by the tests.
+
+
+def _sql_ctes() -> str:
+    from ledgerflow.operators.holdings import CURRENT_HOLDINGS_CTE
+    from ledgerflow.operators.requests import REQUEST_LEGS_CTE
+
+    return CURRENT_HOLDINGS_CTE + "," + REQUEST_LEGS_CTE
+
+
+NAMES_CTE = """
+names AS (
+  SELECT holder AS name, max(h) = 1 AS holds, max(s) = 1 AS sent, max(r) = 1 AS received FROM (
+    SELECT holder, 1 AS h, 0 AS s, 0 AS r FROM cur
+    UNION ALL SELECT sender, 0, 1, 0 FROM transfer_history
+    UNION ALL SELECT receiver, 0, 0, 1 FROM transfer_history)
+  WHERE holder IS NOT NULL GROUP BY holder)"""
+
+VERDICTS_CTE = _sql_ctes() + "," + NAMES_CTE + """,
+verdicts AS (
+  SELECT l.command_id, l.seq, l.mode, l.sender, l.receiver, l.pct,
+    CASE WHEN l.malformed THEN 'MALFORMED'
+         WHEN l.mode <> 'batch' AND l.pct > 100 THEN 'PCT_OVER_MAX'
+         WHEN l.sender = l.receiver THEN 'SELF_TRANSFER'
+         WHEN coalesce(ns.received, false) THEN 'SENDER_WAS_RECEIVER'
+         WHEN coalesce(nr.sent, false) THEN 'RECEIVER_WAS_SENDER'
+         WHEN NOT coalesce(ns.holds, false) THEN 'SENDER_UNKNOWN'
+         WHEN l.mode = 'new' AND coalesce(nr.holds, false) THEN 'RECEIVER_NOT_NEW'
+         WHEN l.mode = 'existing' AND NOT coalesce(nr.holds, false) THEN 'RECEIVER_UNKNOWN'
+    END AS reject_reason
+  FROM legs l LEFT JOIN names ns ON l.sender = ns.name LEFT JOIN names nr ON l.receiver = nr.name),
+gate_s AS (
+  SELECT command_id, sender, count(*) FILTER (WHERE reject_reason IS NULL) AS legs,
+         sum(pct) FILTER (WHERE reject_reason IS NULL) AS total_pct
+  FROM verdicts WHERE mode = 'batch' GROUP BY command_id, sender),
+gate AS (
+  SELECT command_id, CAST(sum(legs) AS BIGINT) AS valid_legs,
+         count(*) FILTER (WHERE legs > 0) AS senders,
+         count(*) FILTER (WHERE legs > 0 AND total_pct < 100) AS senders_under
+  FROM gate_s GROUP BY command_id),
+rejected AS (
+  SELECT * FROM (
+    SELECT l.command_id, l.seq, l.raw_mode AS mode, l.raw_sender AS sender, l.raw_receiver AS receiver,
+           l.pct_text, l.pct,
+           coalesce(v.reject_reason,
+                    CASE WHEN v.mode = 'batch' AND NOT coalesce(g.senders_under >= 1, false)
+                         THEN 'BATCH_OVER_BUDGET' END) AS reject_reason
+    FROM legs l JOIN verdicts v ON l.command_id = v.command_id AND l.seq = v.seq
+    LEFT JOIN gate g ON l.command_id = g.command_id)
+  WHERE reject_reason IS NOT NULL),
+ok AS (SELECT command_id, seq, mode, sender, receiver, pct FROM legs WHERE NOT malformed),
+valid_batch AS (SELECT * FROM verdicts WHERE mode = 'batch' AND reject_reason IS NULL),
+totals AS (
+  SELECT command_id, sender, CAST(sum(pct) AS BIGINT) AS total_pct, count(*) AS legs
+  FROM valid_batch GROUP BY command_id, sender)"""
+
+VALIDATE_REQUESTS_SQL = f"WITH {VERDICTS_CTE} SELECT * FROM verdicts"
+
+CHECK_PERCENTAGE_SQL = f"WITH {VERDICTS_CTE} SELECT * FROM ok WHERE pct > 100"
+
+CHECK_SELF_TRANSFER_SQL = f"WITH {VERDICTS_CTE} SELECT * FROM ok WHERE sender = receiver"
+
+CHECK_SENDER_ROLE_SQL = f"""WITH {VERDICTS_CTE}
+SELECT * FROM ok WHERE sender IN (SELECT receiver FROM transfer_history WHERE receiver IS NOT NULL)"""
+
+CHECK_RECEIVER_ROLE_SQL = f"""WITH {VERDICTS_CTE}
+SELECT * FROM ok WHERE receiver IN (SELECT sender FROM transfer_history WHERE sender IS NOT NULL)"""
+
+CHECK_SENDER_HOLDS_SQL = f"""WITH {VERDICTS_CTE}
+SELECT * FROM ok WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.holder = ok.sender)"""
+
+CHECK_RECEIVER_NEW_SQL = f"""WITH {VERDICTS_CTE}
+SELECT * FROM ok WHERE mode = 'new' AND EXISTS (SELECT 1 FROM cur WHERE cur.holder = ok.receiver)"""
+
+CHECK_RECEIVER_EXISTS_SQL = f"""WITH {VERDICTS_CTE}
+SELECT * FROM ok WHERE mode = 'existing' AND NOT EXISTS (SELECT 1 FROM cur WHERE cur.holder = ok.receiver)"""
+
+HISTORY_BY_ROLE_SQL = f"""WITH {VERDICTS_CTE}
+SELECT receiver AS holder, 'received' AS role, command_id, seq, sender, receiver, pct
+FROM transfer_history h WHERE receiver IN (SELECT sender FROM ok WHERE sender IS NOT NULL)
+UNION ALL
+SELECT sender AS holder, 'sent' AS role, command_id, seq, sender, receiver, pct
+FROM transfer_history h WHERE sender IN (SELECT receiver FROM ok WHERE receiver IS NOT NULL)"""
+
+HOLDER_POSITIONS_SQL = f"""WITH {VERDICTS_CTE}
+SELECT security, holder, quantity FROM cur WHERE holder IN (SELECT sender FROM ok)"""
+
+HOLDER_ROLES_SQL = f"""WITH {VERDICTS_CTE}
+SELECT name AS holder, holds, sent, received, holds AND NOT received AS may_send, NOT sent AS may_receive
+FROM names"""
+
+HISTORY_ROLE_VIOLATIONS_SQL = """
+WITH s AS (SELECT sender AS holder, count(*) AS times_sent FROM transfer_history
+           WHERE sender IS NOT NULL GROUP BY sender),
+     r AS (SELECT receiver AS holder, count(*) AS times_received FROM transfer_history
+           WHERE receiver IS NOT NULL GROUP BY receiver)
+SELECT s.holder, s.times_sent, r.times_received FROM s JOIN r ON s.holder = r.holder"""
+
+SENDER_TOTALS_SQL = f"WITH {VERDICTS_CTE} SELECT * FROM totals"
+
+SENDERS_WITHIN_BUDGET_SQL = f"WITH {VERDICTS_CTE} SELECT * FROM totals WHERE total_pct < 100"
+
+BATCH_GATE_SQL = f"""WITH {VERDICTS_CTE}
+SELECT command_id, valid_legs, senders, senders_under, senders_under >= 1 AS passes,
+       valid_legs > 0 AND senders_under = senders AS passes_strict
+FROM gate"""
+
+ROLE_CONFLICTS_IN_BATCH_SQL = f"""WITH {VERDICTS_CTE},
+r AS (SELECT command_id, receiver AS holder, min(seq) AS first_received FROM valid_batch GROUP BY ALL),
+s AS (SELECT command_id, sender AS holder, min(seq) AS first_sent, max(seq) AS last_sent FROM valid_batch GROUP BY ALL)
+SELECT r.command_id, r.holder, r.first_received, s.first_sent, r.first_received < s.last_sent AS chained
+FROM r JOIN s ON r.command_id = s.command_id AND r.holder = s.holder"""
+
+REJECTED_REQUESTS_SQL = f"WITH {VERDICTS_CTE} SELECT * FROM rejected"
+
+COMMAND_INDEPENDENCE_CHECK_SQL = f"""WITH {VERDICTS_CTE},
+appear AS (SELECT mode, command_id, sender AS holder, 1 AS sends FROM ok
+           UNION ALL SELECT mode, command_id, receiver, 0 FROM ok),
+ph AS (SELECT mode, holder, count(DISTINCT command_id) AS n, max(sends) AS sends FROM appear GROUP BY mode, holder)
+SELECT mode, 'shared_holder' AS kind, holder AS subject, n FROM ph WHERE sends = 1 AND n >= 2
+UNION ALL
+SELECT mode, 'repeated_new_receiver', receiver, count(DISTINCT command_id) FROM ok WHERE mode = 'new'
+GROUP BY mode, receiver HAVING count(DISTINCT command_id) >= 2
+UNION ALL
+SELECT mode, 'multi_leg', CAST(command_id AS VARCHAR), count(*) FROM ok WHERE mode IN ('new', 'existing')
+GROUP BY mode, command_id HAVING count(*) > 1"""
+
+BATCH_CHAIN_DEPTH_SQL = f"""WITH RECURSIVE {VERDICTS_CTE},
+vb AS (SELECT command_id, seq, sender, receiver FROM valid_batch),
+paths(command_id, seq, d) AS (
+  SELECT command_id, seq, 0 FROM vb
+  UNION
+  SELECT k.command_id, k.seq, p.d + 1
+  FROM paths p JOIN vb j ON p.command_id = j.command_id AND p.seq = j.seq
+  JOIN vb k ON k.command_id = j.command_id AND k.sender = j.receiver AND j.seq < k.seq)
+SELECT command_id, count(DISTINCT seq) AS legs, CAST(max(d) AS INTEGER) AS max_depth FROM paths GROUP BY command_id"""

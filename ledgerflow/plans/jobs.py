@@ -9,6 +9,8 @@ input tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ from ledgerflow.sources import tables
 # Shared inputs
 
 
+def _utc(text: str) -> dt.datetime:
+    """A timestamp literal read as UTC, independent of the session time zone."""
+    value = dt.datetime.fromisoformat(text)
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
     return holdings.current_holdings(tables.read_holdings(spark, base_dir))
 
@@ -73,7 +81,7 @@ def holdings_upsert(spark: SparkSession, base_dir: str, cutoff: str = "2026-01-0
     The result is written to a new folder and read back from there.
     """
     raw = tables.read_holdings(spark, base_dir)
-    ts = F.lit(cutoff).cast("timestamp")
+    ts = F.lit(_utc(cutoff))
     old = holdings.current_holdings(raw.where(F.col("written_at") < ts))
     changed = holdings.current_holdings(raw.where(F.col("written_at") >= ts))
     out = tables.new_run_dir(spark, "holdings-upsert")
@@ -503,3 +511,52 @@ def share_provenance(spark, base_dir):
 
 def transfer_components(spark, base_dir):
     return graph.transfer_components(_history(spark, base_dir))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above that SQL can state; used by the tests.
+
+TABLE_SCAN_SQL = "SELECT security, holder, quantity, written_at FROM holdings"
+
+
+def _current_cte() -> str:
+    return holdings.CURRENT_HOLDINGS_CTE
+
+
+HOLDINGS_UPSERT_SQL = f"""WITH
+h_old AS (SELECT * FROM holdings WHERE written_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+h_new AS (SELECT * FROM holdings WHERE written_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+{_current_cte().replace("FROM holdings", "FROM h_old")},
+chg AS (SELECT security, holder, quantity FROM (
+          SELECT *, row_number() OVER (PARTITION BY security, holder
+                                       ORDER BY written_at DESC, quantity DESC NULLS LAST) AS rn FROM h_new)
+        WHERE rn = 1)
+SELECT security, holder, quantity FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM chg WHERE chg.security = cur.security AND chg.holder = cur.holder)
+UNION ALL SELECT * FROM chg"""
+
+
+def _verdicts_cte() -> str:
+    return validation.VERDICTS_CTE
+
+
+HISTORY_APPEND_SQL = f"""WITH {_verdicts_cte()}
+SELECT command_id, seq, sender, receiver, pct FROM transfer_history
+UNION ALL
+SELECT command_id, seq, sender, receiver, pct FROM verdicts
+WHERE reject_reason IS NULL AND (mode IN ('new', 'existing')
+      OR (mode = 'batch' AND command_id IN (SELECT command_id FROM gate WHERE senders_under >= 1)))"""
+
+TABLE_RESET_SQL = "SELECT security, holder, quantity FROM holdings WHERE false"
+
+SETTLE_RESUME_STATUS_SQL = f"""WITH {requests.REQUEST_DEDUPE_CTE},
+l AS (SELECT command_id, count(DISTINCT seq) AS legs FROM dd GROUP BY command_id),
+h AS (SELECT command_id, count(DISTINCT seq) AS history_legs FROM transfer_history
+      WHERE command_id IS NOT NULL GROUP BY command_id)
+SELECT l.command_id, CASE WHEN h.command_id IS NULL THEN 'pending' ELSE 'applied_before' END AS status,
+       l.legs, coalesce(h.history_legs, 0) AS history_legs
+FROM l LEFT JOIN h ON l.command_id = h.command_id"""
+
+
+def rejection_risk_model(spark, base_dir):
+    raise NotImplementedError
