@@ -42,6 +42,7 @@ from pyspark.sql import types as T
 
 from ledgerflow import schema as S
 from ledgerflow.functions import batch_debit, pct_amount
+from ledgerflow.functions.tasks import ship_by_value
 from ledgerflow.operators.validation import (
     holder_roles,
     static_reason,
@@ -308,15 +309,6 @@ def fold_sender_legs(batches):
         yield pd.DataFrame(out, columns=cols)
 
 
-def _ship_with_task() -> None:
-    """Serialize this module's task functions by value, so executors need not install the package."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def sender_fold(legs: DataFrame, start: DataFrame) -> DataFrame:
     """Fold accepted legs of senders that never receive over their positions.
 
@@ -347,7 +339,7 @@ def sender_fold(legs: DataFrame, start: DataFrame) -> DataFrame:
         "pct",
         "kind",
     )
-    _ship_with_task()
+    ship_by_value(__name__)
     stream = (
         pos_rows.unionByName(leg_rows)
         .repartition("sender")

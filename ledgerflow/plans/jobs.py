@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
-from ledgerflow.operators import activity, graph, holdings, positions, requests, settlement, validation
+from ledgerflow.operators import activity, graph, holdings, positions, requests, risk, settlement, validation
 from ledgerflow.sources import tables
 
 # --------------------------------------------------------------------------
@@ -501,6 +501,17 @@ def similar_holder_names(spark, base_dir):
     return activity.similar_holder_names(names)
 
 
+# --------------------------------------------------------------------------
+# Model
+
+
+def rejection_risk_model(spark, base_dir):
+    """Refusal risk of every leg from a model trained on earlier legs' verdicts."""
+    _, _, rejected = _opening_outcome(spark, base_dir)
+    scores, _ = risk.rejection_risk(_deduped(spark, base_dir), rejected)
+    return scores
+
+
 # --------------------------------------------------------------------------
 # Graph
 
@@ -556,7 +567,3 @@ h AS (SELECT command_id, count(DISTINCT seq) AS history_legs FROM transfer_histo
 SELECT l.command_id, CASE WHEN h.command_id IS NULL THEN 'pending' ELSE 'applied_before' END AS status,
        l.legs, coalesce(h.history_legs, 0) AS history_legs
 FROM l LEFT JOIN h ON l.command_id = h.command_id"""
-
-
-def rejection_risk_model(spark, base_dir):
-    raise NotImplementedError
