@@ -133,6 +133,7 @@ class Ledger:
             self.by_holder.setdefault(hol, []).append(sec)
         self.senders = set(x for x in history["sender"] if not _isnull(x))
         self.receivers = set(x for x in history["receiver"] if not _isnull(x))
+        self.touched: set = set()
 
     def holds(self, name) -> bool:
         return name in self.by_holder
@@ -148,6 +149,7 @@ class Ledger:
         if (sec, hol) not in self.pos:
             self.by_holder.setdefault(hol, []).append(sec)
         self.pos[(sec, hol)] = q
+        self.touched.add((sec, hol))
 
     def reason(self, leg, strict=False):
         mode, s, r, p = leg["mode"], leg["sender"], leg["receiver"], leg["pct"]
@@ -252,3 +254,50 @@ def opening_verdicts(base_dir: str, strict=False):
     opening = {k: v[0] for k, v in current_holdings(h).items()}
     ledger = Ledger(opening, t)
     return {(x["command_id"], x["seq"]): ledger.reason(x, strict) for x in ingest(dedupe(r))}
+
+
+def batch_alone(base_dir: str, gate: bool):
+    """Settle every batch command alone against the opening snapshot, as coded.
+
+    Returns (credits, losses): credits {(command_id, seq, security): (sender,
+    receiver, base, credit)} and losses {(command_id, security): lost} for
+    commands whose totals change. With ``gate`` False the budget gate is not
+    applied (every command with valid legs runs).
+    """
+    h, t, r = load(base_dir)
+    opening = {k: v[0] for k, v in current_holdings(h).items()}
+    snapshot = Ledger(opening, t)
+    legs = [x for x in ingest(dedupe(r)) if x["mode"] == "batch" and snapshot.reason(x) is None]
+    commands: dict = {}
+    for leg in legs:
+        commands.setdefault(leg["command_id"], []).append(leg)
+    credits, losses = {}, {}
+    for cid, cmd in commands.items():
+        cmd.sort(key=lambda x: x["seq"])
+        totals: dict = {}
+        for leg in cmd:
+            totals[leg["sender"]] = totals.get(leg["sender"], 0) + leg["pct"]
+        if gate and not any(v < 100 for v in totals.values()):
+            continue
+        ledger = Ledger(opening, t)
+        for leg in cmd:
+            s, rc, p = leg["sender"], leg["receiver"], leg["pct"]
+            for sec in ledger.secs(s):
+                b = ledger.get(sec, s)
+                a = trunc_pct(b, p)
+                credits[(cid, leg["seq"], sec)] = (s, rc, b, a)
+                ledger.set(sec, rc, ledger.get(sec, rc) + a)
+        for s, total in totals.items():
+            for sec in ledger.secs(s):
+                ledger.set(sec, s, coded_debit(ledger.get(sec, s), total))
+        change: dict = {}
+        for key in ledger.touched:
+            q = ledger.pos[key]
+            old = opening.get(key)
+            if q != old:
+                delta = (0 if q is None else q) - (0 if old is None else old)
+                change[key[0]] = change.get(key[0], 0) + delta
+        for sec, delta in change.items():
+            if delta != 0:
+                losses[(cid, sec)] = -delta
+    return credits, losses
