@@ -64,6 +64,8 @@ class Settlement:
     accepted: the legs applied, in the history's columns.
     history: the history afterwards (old rows plus ``accepted``).
     rejected: refused legs with reject_reason.
+    movements: one row per (accepted leg, security): the sender's quantity
+        the amount was computed on (base) and the shares credited.
     rounds: how many acceptance rounds the fixpoint needed.
     """
 
@@ -72,6 +74,7 @@ class Settlement:
     accepted: DataFrame
     history: DataFrame
     rejected: DataFrame
+    movements: DataFrame
     rounds: int
 
 
@@ -92,16 +95,26 @@ def _first_acceptance(accepted: DataFrame) -> DataFrame:
 
 
 def _with_dynamic_facts(legs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Attach sender/receiver facts as of each leg's command start."""
+    """Attach sender/receiver facts as of each leg's command start.
+
+    Facts already present on the legs (from acceptances fixed earlier) are
+    kept and OR-ed with the ones derived from ``firsts``.
+    """
     s = firsts.select(F.col("name").alias("_sn"), F.col("fr").alias("_s_fr"))
     r = firsts.select(F.col("name").alias("_rn"), F.col("fr").alias("_r_fr"), F.col("fs").alias("_r_fs"))
     c = F.col("command_id")
     joined = legs.join(s, legs["sender"] == s["_sn"], "left").join(r, legs["receiver"] == r["_rn"], "left")
+    keep = [x for x in legs.columns if x not in ("d_s_received", "d_r_sent", "d_r_holds")]
+
+    def fact(name, derived):
+        derived = F.coalesce(derived, F.lit(False))
+        return (F.col(name) | derived) if name in legs.columns else derived
+
     return joined.select(
-        *[x for x in legs.columns],
-        F.coalesce(F.col("_s_fr") < c, F.lit(False)).alias("d_s_received"),
-        F.coalesce(F.col("_r_fs") < c, F.lit(False)).alias("d_r_sent"),
-        F.coalesce(F.col("_r_fr") < c, F.lit(False)).alias("d_r_holds"),
+        *keep,
+        fact("d_s_received", F.col("_s_fr") < c).alias("d_s_received"),
+        fact("d_r_sent", F.col("_r_fs") < c).alias("d_r_sent"),
+        fact("d_r_holds", F.col("_r_fr") < c).alias("d_r_holds"),
     )
 
 
@@ -180,33 +193,85 @@ def _possible(prepared: DataFrame) -> DataFrame:
     )
 
 
+def _mark_dependent(cand: DataFrame) -> DataFrame:
+    """Flag candidates whose verdict could hang on an earlier candidate's acceptance.
+
+    A leg can only be affected by earlier candidates naming its sender as a
+    receiver, its receiver as a sender, or (when the receiver's holding
+    matters) its receiver as a receiver. Batch legs share their command's
+    gate, so one dependent leg makes its whole command dependent.
+    """
+    ev = cand.select(
+        F.col("receiver").alias("name"), F.col("command_id").alias("mr"), F.lit(None).cast("long").alias("ms")
+    ).unionByName(
+        cand.select(F.col("sender").alias("name"), F.lit(None).cast("long").alias("mr"), F.col("command_id").alias("ms"))
+    )
+    earliest = ev.groupBy("name").agg(F.min("mr").alias("mr"), F.min("ms").alias("ms"))
+    s = earliest.select(F.col("name").alias("_sn"), F.col("mr").alias("_s_mr"))
+    r = earliest.select(F.col("name").alias("_rn"), F.col("mr").alias("_r_mr"), F.col("ms").alias("_r_ms"))
+    c = F.col("command_id")
+    holding_matters = (F.col("mode") == S.MODE_NEW) | ((F.col("mode") == S.MODE_EXISTING) & ~F.col("r_holds"))
+    flagged = (
+        cand.join(s, cand["sender"] == s["_sn"], "left")
+        .join(r, cand["receiver"] == r["_rn"], "left")
+        .withColumn(
+            "_dep",
+            F.coalesce(F.col("_s_mr") < c, F.lit(False))
+            | F.coalesce(F.col("_r_ms") < c, F.lit(False))
+            | (holding_matters & F.coalesce(F.col("_r_mr") < c, F.lit(False))),
+        )
+        .drop("_sn", "_s_mr", "_rn", "_r_mr", "_r_ms")
+    )
+    dep_cmds = flagged.where(F.col("_dep") & (F.col("mode") == S.MODE_BATCH)).select("command_id").distinct()
+    return (
+        flagged.join(dep_cmds.withColumn("_dep_cmd", F.lit(True)), "command_id", "left")
+        .withColumn("dependent", F.col("_dep") | F.coalesce(F.col("_dep_cmd"), F.lit(False)))
+        .drop("_dep", "_dep_cmd")
+    )
+
+
+def _merge_firsts(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).groupBy("name").agg(F.min("fr").alias("fr"), F.min("fs").alias("fs"))
+
+
 def accept(legs: DataFrame, current: DataFrame, history: DataFrame,
            policy: str = S.AS_CODED) -> tuple[DataFrame, DataFrame, int]:
     """Judge every leg in command order. Returns (judged legs, first-acceptance table, rounds).
 
     ``judged`` has the leg columns plus ``reason`` (null when accepted).
+    Candidates no earlier candidate can affect are decided in one pass; only
+    the dependent ones iterate, each round one checkpoint and one count.
     """
-    prepared = cut_lineage(_prepare(legs, current, history, policy))
-    candidates = cut_lineage(_possible(prepared))
     spark = legs.sparkSession
-    firsts = spark.createDataFrame([], "name string, fr long, fs long")
-    acc_prev = None
+    no_firsts = spark.createDataFrame([], "name string, fr long, fs long")
+    prepared = cut_lineage(_prepare(legs, current, history, policy))
+    cand = cut_lineage(_mark_dependent(_possible(prepared)))
+
+    free = _judge(cand.where(~F.col("dependent")), no_firsts, policy)
+    free_firsts = cut_lineage(_first_acceptance(free.where(F.col("acc"))))
+
+    # Dependent legs carry the facts the free acceptances impose on them
+    # (f_*), fixed for all rounds; each round ORs in the facts from the
+    # dependent legs accepted in the previous round.
+    facts = {"d_s_received": "f_s_received", "d_r_sent": "f_r_sent", "d_r_holds": "f_r_holds"}
+    dep = _with_dynamic_facts(cand.where(F.col("dependent")), free_firsts)
+    for d, f in facts.items():
+        dep = dep.withColumnRenamed(d, f)
+    dep = cut_lineage(dep.withColumn("acc", F.lit(False)))
     rounds = 0
     while True:
         rounds += 1
-        judged = cut_lineage(_judge(candidates, firsts, policy).select("command_id", "seq", "sender", "receiver", "acc"))
-        if acc_prev is not None:
-            diff = (
-                judged.select("command_id", "seq", F.col("acc").alias("a"))
-                .join(acc_prev.select("command_id", "seq", F.col("acc").alias("b")), ["command_id", "seq"])
-                .where(F.col("a") != F.col("b"))
-                .limit(1)
-                .count()
-            )
-            if diff == 0:
-                break
-        acc_prev = judged
-        firsts = cut_lineage(_first_acceptance(judged.where(F.col("acc"))))
+        dep_firsts = _first_acceptance(dep.where(F.col("acc")))
+        inp = dep.withColumnRenamed("acc", "acc_prev")
+        for d, f in facts.items():
+            inp = inp.withColumn(d, F.col(f))
+        judged = _judge(inp, dep_firsts, policy).drop("reason", *facts)
+        dep = cut_lineage(judged)
+        changed = dep.where(F.col("acc") != F.col("acc_prev")).limit(1).count()
+        dep = dep.drop("acc_prev")
+        if changed == 0:
+            break
+    firsts = cut_lineage(_merge_firsts(free_firsts, _first_acceptance(dep.where(F.col("acc")))))
     final = _judge(prepared, firsts, policy).drop(
         "static", "s_holds", "s_received", "r_holds", "r_sent",
         "d_s_received", "d_r_sent", "d_r_holds",
@@ -548,7 +613,7 @@ def settle(legs: DataFrame, current: DataFrame, history: DataFrame,
     holdings = upsert_positions(pos, changed)
     added = accepted.select("command_id", "seq", "sender", "receiver", "pct")
     new_history = history.select("command_id", "seq", "sender", "receiver", "pct").unionByName(added)
-    return Settlement(holdings, changed, added, new_history, rejected, rounds)
+    return Settlement(holdings, changed, added, new_history, rejected, credits, rounds)
 
 
 def batch_chain_credits(verdicts: DataFrame, current: DataFrame) -> DataFrame:

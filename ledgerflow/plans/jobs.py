@@ -377,6 +377,12 @@ def replay_steps(spark, base_dir):
     return _settled_holdings(spark, base_dir)
 
 
+def settlement_movements(spark, base_dir):
+    """Every share movement of the ordered whole-log settlement, per accepted leg and security."""
+    result = settlement.settle(_legs(spark, base_dir), _positions(spark, base_dir), _history(spark, base_dir))
+    return result.movements.select("command_id", "seq", "security", "sender", "receiver", "base", "credit")
+
+
 def settle_resume_after_stop(spark, base_dir):
     """Which commands were applied before a stop; settles only the pending ones."""
     deduped = _deduped(spark, base_dir)

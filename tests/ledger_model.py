@@ -177,8 +177,13 @@ class Ledger:
         return None
 
 
-def settle(base_dir: str, modes=MODES, strict=False, skip_commands=frozenset()):
-    """Apply the log in command order; returns (positions dict, verdicts dict)."""
+def settle(base_dir: str, modes=MODES, strict=False, skip_commands=frozenset(), movements=None):
+    """Apply the log in command order; returns (positions dict, verdicts dict).
+
+    When ``movements`` is a dict it receives {(command_id, seq, security):
+    (sender, receiver, base, credit)} for every share movement.
+    """
+    moves = {} if movements is None else movements
     h, t, r = load(base_dir)
     opening = {k: v[0] for k, v in current_holdings(h).items()}
     legs = [x for x in ingest(dedupe(r)) if x["command_id"] not in skip_commands]
@@ -200,6 +205,7 @@ def settle(base_dir: str, modes=MODES, strict=False, skip_commands=frozenset()):
             for sec in ledger.secs(s):
                 q = ledger.get(sec, s)
                 a = trunc_pct(q, p)
+                moves[(cid, leg["seq"], sec)] = (s, rc, q, a)
                 ledger.set(sec, s, q - a)
                 ledger.set(sec, rc, ledger.get(sec, rc) + a)
             accepted.append(leg)
@@ -227,6 +233,7 @@ def settle(base_dir: str, modes=MODES, strict=False, skip_commands=frozenset()):
                     s, rc, p = leg["sender"], leg["receiver"], leg["pct"]
                     for sec in ledger.secs(s):
                         a = trunc_pct(start[(sec, s)], p)
+                        moves[(cid, leg["seq"], sec)] = (s, rc, start[(sec, s)], a)
                         ledger.set(sec, rc, ledger.get(sec, rc) + a)
                         ledger.set(sec, s, ledger.get(sec, s) - a)
                     accepted.append(leg)
@@ -235,6 +242,7 @@ def settle(base_dir: str, modes=MODES, strict=False, skip_commands=frozenset()):
                     s, rc, p = leg["sender"], leg["receiver"], leg["pct"]
                     for sec in ledger.secs(s):
                         a = trunc_pct(ledger.get(sec, s), p)
+                        moves[(cid, leg["seq"], sec)] = (s, rc, ledger.get(sec, s), a)
                         ledger.set(sec, rc, ledger.get(sec, rc) + a)
                     accepted.append(leg)
                 for s, total in totals.items():

@@ -77,3 +77,13 @@ def test_strict_settlement_conserves_shares(spark, odd):
 def test_replay_positions_are_unique(spark, odd):
     df = jobs.replay_steps(spark, odd)
     assert df.count() == df.select("security", "holder").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_movements_match_model(spark, request, folder):
+    base_dir = request.getfixturevalue(folder)
+    want: dict = {}
+    M.settle(base_dir, movements=want)
+    rows = jobs.settlement_movements(spark, base_dir).collect()
+    got = {(r.command_id, r.seq, r.security): (r.sender, r.receiver, r.base, r.credit) for r in rows}
+    assert got == want
