@@ -428,50 +428,82 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
 
     base(k, X) = start(sender_k, X) + credits in X of legs j < k in the
     command whose receiver is k's sender; a leg covers the securities its
-    sender holds at that point. The sum over earlier receipts is a running
-    sum over (command, name, security) ordered by seq, so no pairs of legs
-    are ever formed. Rounds repeat until no credit changes: at most the
-    longest chain plus one.
+    sender holds at that point. Legs with no earlier receipt to their sender
+    are computed once from ``start``. The others iterate: the sum over
+    earlier receipts is a running sum over (command, name, security)
+    ordered by seq, so no pairs of legs are ever formed, and rounds repeat
+    until no credit changes (at most the longest chain plus one).
 
     Returns (rows command_id, seq, security, sender, receiver, base, credit; rounds).
     """
     spark = legs.sparkSession
-    legs = cut_lineage(legs.select("command_id", "seq", "sender", "receiver", "pct"))
-    st = start.select(F.col("holder").alias("_h"), "security", F.col("quantity").alias("q0"))
-    opening = legs.join(st, legs["sender"] == st["_h"], "inner").drop("_h")
-    opening = cut_lineage(
-        opening.select("command_id", "seq", "sender", "receiver", "pct", "security", "q0", F.lit(True).alias("held"))
-    )
+    legs = legs.select("command_id", "seq", "sender", "receiver", "pct")
     if fixed is None:
         fixed = spark.createDataFrame([], "command_id long, seq int, receiver string, security string, credit long")
     fixed = fixed.select("command_id", "seq", "receiver", "security", "credit")
-    # Only receipts to names that send in the same command matter.
-    senders = legs.select("command_id", F.col("sender").alias("receiver")).distinct()
-    fixed = cut_lineage(fixed.join(senders, ["command_id", "receiver"], "left_semi"))
 
-    cur = opening.select(
-        "command_id", "seq", "security", "sender", "receiver",
-        F.coalesce(F.col("q0"), F.lit(0).cast("long")).alias("base"),
-        pct_amount(F.col("q0"), F.col("pct")).alias("credit"),
+    # A leg is chained when some earlier leg of its command (resolved here or
+    # fixed) names its sender as receiver.
+    receipts_at = legs.select("command_id", F.col("receiver").alias("_n"), "seq").unionByName(
+        fixed.select("command_id", F.col("receiver").alias("_n"), "seq")
+    ).groupBy("command_id", "_n").agg(F.min("seq").alias("_first_in"))
+    legs = cut_lineage(
+        legs.join(receipts_at, (legs["command_id"] == receipts_at["command_id"]) & (legs["sender"] == receipts_at["_n"]), "left")
+        .select(legs["*"], F.coalesce(F.col("_first_in") < F.col("seq"), F.lit(False)).alias("chained"))
+    )
+    st = start.select(F.col("holder").alias("_h"), "security", F.col("quantity").alias("q0"))
+    opening = legs.join(st, legs["sender"] == st["_h"], "inner").drop("_h")
+    first = cut_lineage(
+        opening.where(~F.col("chained")).select(
+            "command_id", "seq", "security", "sender", "receiver",
+            F.coalesce(F.col("q0"), F.lit(0).cast("long")).alias("base"),
+            pct_amount(F.col("q0"), F.col("pct")).alias("credit"),
+        )
+    )
+    chained = legs.where(F.col("chained")).drop("chained")
+    if chained.limit(1).count() == 0:
+        return first, 1
+
+    chained = cut_lineage(chained)
+    chained_open = cut_lineage(
+        opening.where(F.col("chained")).select(
+            "command_id", "seq", "sender", "receiver", "pct", "security", "q0", F.lit(True).alias("held")
+        )
+    )
+    # Receipts that can reach a chained leg: to its sender, in its command.
+    senders = chained.select("command_id", F.col("sender").alias("receiver")).distinct()
+    known = cut_lineage(
+        fixed.unionByName(first.select("command_id", "seq", "receiver", "security", "credit"))
+        .join(senders, ["command_id", "receiver"], "left_semi")
+    )
+    cur = cut_lineage(
+        chained_open.select(
+            "command_id", "seq", "security", "sender", "receiver",
+            F.coalesce(F.col("q0"), F.lit(0).cast("long")).alias("base"),
+            pct_amount(F.col("q0"), F.col("pct")).alias("credit"),
+        )
+    )
+    w = (
+        Window.partitionBy("command_id", "name", "security")
+        .orderBy("seq")
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
-    cur = cut_lineage(cur)
     rounds = 0
     while True:
         rounds += 1
-        receipts = fixed.unionByName(
+        receipts = known.unionByName(
             cur.select("command_id", "seq", "receiver", "security", "credit")
-        ).join(senders, ["command_id", "receiver"], "left_semi")
+            .join(senders, ["command_id", "receiver"], "left_semi")
+        )
         # Candidate (leg, security) rows: opening securities plus any security
         # received by the sender in the command; later receipts drop out below.
-        received_secs = receipts.select(
-            "command_id", F.col("receiver").alias("sender"), "security"
-        ).distinct()
-        via_receipts = legs.join(received_secs, ["command_id", "sender"]).select(
-            "command_id", "seq", "sender", "receiver", "pct", "security", F.lit(None).cast("long").alias("q0"),
-            F.lit(False).alias("held"),
+        received_secs = receipts.select("command_id", F.col("receiver").alias("sender"), "security").distinct()
+        via_receipts = chained.join(received_secs, ["command_id", "sender"]).select(
+            "command_id", "seq", "sender", "receiver", "pct", "security",
+            F.lit(None).cast("long").alias("q0"), F.lit(False).alias("held"),
         )
         cand = (
-            opening.unionByName(via_receipts)
+            chained_open.unionByName(via_receipts)
             .groupBy("command_id", "seq", "sender", "receiver", "pct", "security")
             .agg(F.max("q0").alias("q0"), F.max("held").alias("held"))
         )
@@ -487,11 +519,6 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
                 F.lit(False).alias("held"),
             )
         )
-        w = (
-            Window.partitionBy("command_id", "name", "security")
-            .orderBy("seq")
-            .rangeBetween(Window.unboundedPreceding, -1)
-        )
         looked = ev.select(
             "*",
             F.sum("credit").over(w).alias("_in"),
@@ -515,7 +542,7 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
         cur = new
         if changed == 0:
             break
-    return cur, rounds
+    return first.unionByName(cur), rounds
 
 
 # --------------------------------------------------------------------------
