@@ -104,6 +104,13 @@ def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_table(spark, out, S.HISTORY, "transfer_history")
 
 
+def holdings_seed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load opening positions (the current holdings of the export) into a new holdings table."""
+    out = tables.table_path(tables.new_run_dir(spark, "seed"), "holdings")
+    tables.seed_table(_positions(spark, base_dir), out, S.HOLDINGS)
+    return tables.read_table(spark, out, S.HOLDINGS, "holdings")
+
+
 def table_reset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy holdings and history to a new folder, empty both there, read holdings back."""
     root = tables.new_run_dir(spark, "reset")
@@ -566,6 +573,8 @@ WHERE reject_reason IS NULL AND (mode IN ('new', 'existing')
 
 TABLE_RESET_SQL = "SELECT security, holder, quantity FROM holdings WHERE false"
 
+HOLDINGS_SEED_SQL = f"WITH {holdings.CURRENT_HOLDINGS_CTE} SELECT security, holder, quantity FROM cur"
+
 SETTLE_RESUME_STATUS_SQL = f"""WITH {requests.REQUEST_DEDUPE_CTE},
 l AS (SELECT command_id, count(DISTINCT seq) AS legs FROM dd GROUP BY command_id),
 h AS (SELECT command_id, count(DISTINCT seq) AS history_legs FROM transfer_history

@@ -10,6 +10,7 @@ PAIRS = {
     "holdings_upsert": (jobs.holdings_upsert, jobs.HOLDINGS_UPSERT_SQL),
     "history_append": (jobs.history_append, jobs.HISTORY_APPEND_SQL),
     "table_reset": (jobs.table_reset, jobs.TABLE_RESET_SQL),
+    "holdings_seed": (jobs.holdings_seed, jobs.HOLDINGS_SEED_SQL),
     "settle_resume_after_stop": (jobs.settle_resume_after_stop, jobs.SETTLE_RESUME_STATUS_SQL),
     "current_holdings": (jobs.current_holdings, holdings.CURRENT_HOLDINGS_SQL),
     "holdings_as_of": (jobs.holdings_as_of, holdings.HOLDINGS_AS_OF_SQL),
