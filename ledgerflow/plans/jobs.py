@@ -327,8 +327,16 @@ def transfer_batch_chained(spark, base_dir):
 
 
 def run_settlement(spark: SparkSession, base_dir: str, modes=S.MODES, policy: str = S.AS_CODED,
-                   skip_applied: bool = False, out_dir: str | None = None) -> dict:
-    """Settle the log and write holdings (new version), history (copy plus append) and rejected legs.
+                   skip_applied: bool = False, out_dir: str | None = None,
+                   history_path: str | None = None) -> dict:
+    """Settle the log and write its outputs.
+
+    Writes the new holdings (a new folder, never over the input), the changed
+    positions alone (for sinks that upsert natively), the rejected legs, and
+    appends the accepted legs to ``history_path`` when given (the live
+    history table; existing files are never rewritten). Without it the
+    appended rows go to their own folder next to the other outputs, so the
+    history afterwards is the input history plus that folder.
 
     ``modes`` picks the legs to settle; with all modes, legs of unreadable
     mode are settled as malformed. With ``skip_applied``, commands already
@@ -346,15 +354,14 @@ def run_settlement(spark: SparkSession, base_dir: str, modes=S.MODES, policy: st
     root = out_dir or tables.new_run_dir(spark, "settle")
     paths = {
         "holdings": tables.table_path(root, "holdings"),
-        "transfer_history": tables.table_path(root, "transfer_history"),
-        "rejected": tables.table_path(root, "rejected"),
         "changed": tables.table_path(root, "changed"),
+        "rejected": tables.table_path(root, "rejected"),
+        "history_appended": history_path or tables.table_path(root, "history_appended"),
     }
     tables.write_new_version(result.changed, paths["changed"])
     changed = spark.read.schema(S.HOLDINGS).parquet(paths["changed"])
     tables.write_new_version(tables.upsert_positions(_positions(spark, base_dir), changed), paths["holdings"])
-    tables.write_new_version(history, paths["transfer_history"])
-    tables.append_rows(result.accepted, paths["transfer_history"])
+    tables.append_rows(result.accepted, paths["history_appended"])
     tables.write_new_version(result.rejected, paths["rejected"])
     return {"paths": paths, "rounds": result.rounds}
 
@@ -441,7 +448,8 @@ def holdings_diff(spark, base_dir):
     before = _positions(spark, base_dir).select(*S.KEY, F.col("quantity").alias("before"), F.lit(True).alias("_had"))
     j = after.join(before, S.KEY, "left")
     b0 = F.coalesce(F.col("before"), F.lit(0).cast("long"))
-    return j.where(F.col("_had").isNull() | ~F.col("after").eqNullSafe(b0)).select(
+    a0 = F.coalesce(F.col("after"), F.lit(0).cast("long"))
+    return j.where(F.col("_had").isNull() | (a0 != b0)).select(
         "security", "holder", "before", "after", (F.col("after") - b0).alias("change")
     )
 

@@ -87,3 +87,47 @@ def test_movements_match_model(spark, request, folder):
     rows = jobs.settlement_movements(spark, base_dir).collect()
     got = {(r.command_id, r.seq, r.security): (r.sender, r.receiver, r.base, r.credit) for r in rows}
     assert got == want
+
+
+def _opening(base_dir):
+    return {k: v[0] for k, v in M.current_holdings(M.load(base_dir)[0]).items()}
+
+
+def test_replay_reports_match_model(spark, odd):
+    after, _ = M.settle(odd)
+    before = _opening(odd)
+
+    def z(x):
+        return 0 if x is None else x
+
+    want_diff = {k: (before.get(k), q, z(q) - z(before.get(k)))
+                 for k, q in after.items() if k not in before or z(q) != z(before[k])}
+    got_diff = {(r.security, r.holder): (r.before, r.after, r.change) for r in jobs.holdings_diff(spark, odd).collect()}
+    assert got_diff == want_diff
+
+    want_neg = {k: (before.get(k), q, before.get(k) is not None and before[k] < 0)
+                for k, q in after.items() if q is not None and q < 0}
+    got_neg = {(r.security, r.holder): (r.quantity_before, r.quantity_after, r.was_negative)
+               for r in jobs.negative_balances(spark, odd).collect()}
+    assert got_neg == want_neg
+
+    secs = {k[0] for k in before} | {k[0] for k in after}
+    want_cons = {}
+    for sec in secs:
+        b = sum(z(q) for k, q in before.items() if k[0] == sec)
+        a = sum(z(q) for k, q in after.items() if k[0] == sec)
+        n = sum(1 for k, q in after.items() if k[0] == sec and q is not None and q < 0)
+        want_cons[sec] = (b, a, b - a, n)
+    got_cons = {r.security: (r.before, r.after, r.lost, r.negative_after)
+                for r in jobs.conservation_check(spark, odd).collect()}
+    assert got_cons == want_cons
+
+
+def test_strict_vs_coded_diff_matches_model(spark, odd):
+    coded, _ = M.settle(odd, modes=("batch",))
+    strict, _ = M.settle(odd, modes=("batch",), strict=True)
+    want = {k: (coded.get(k), strict.get(k)) for k in set(coded) | set(strict)
+            if k not in coded or k not in strict or coded[k] != strict[k]}
+    got = {(r.security, r.holder): (r.quantity_coded, r.quantity_strict)
+           for r in jobs.strict_vs_coded_diff(spark, odd).collect()}
+    assert got == want
