@@ -173,7 +173,9 @@ def _judge(legs: DataFrame, firsts: DataFrame, policy: str) -> DataFrame:
 
 
 def _prepare(legs: DataFrame, current: DataFrame, history: DataFrame, policy: str) -> DataFrame:
-    facts = with_name_facts(legs, holder_roles(current, history))
+    # The name facts feed two joins (sender side, receiver side): materialize
+    # them once rather than aggregating positions and history twice.
+    facts = with_name_facts(legs, cut_lineage(holder_roles(current, history)))
     return facts.withColumn("static", static_reason(policy))
 
 
