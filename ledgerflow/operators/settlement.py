@@ -315,27 +315,49 @@ def fold_sender_legs(batches):
     Rows with rk 0 are the sender's opening positions; rows with rk 1 its
     accepted legs. Emits one credit row per (leg, position) and one final row
     per position. Only the current sender's positions are held in memory.
+    Each leg is one vector step over the sender's positions: numpy int64
+    when every product provably fits in 64 bits, exact Python integers
+    otherwise.
     """
+    import numpy as np
     import pandas as pd
 
     cols = [f.name for f in _FOLD_OUT.fields]
-    out: list[tuple] = []
+    out = {c: [] for c in cols}
     state = {"sender": None, "secs": [], "q": [], "cmd": None, "legs": []}
 
+    def amounts(base, pct):
+        if len(base) and max(abs(int(x)) for x in base) * abs(pct) <= 2**63 - 1:
+            prod = np.asarray(base, dtype=np.int64) * np.int64(pct)
+            return (np.sign(prod) * (np.abs(prod) // 100)).tolist()
+        return [_trunc_pct(int(x), pct) for x in base]
+
+    def emit(kind, cmd, seq, receiver, secs, base, credit, qty):
+        n = len(secs)
+        out["out_kind"].extend([kind] * n)
+        out["command_id"].extend([cmd] * n)
+        out["seq"].extend([seq] * n)
+        out["sender"].extend([state["sender"]] * n)
+        out["receiver"].extend([receiver] * n)
+        out["security"].extend(secs)
+        out["base"].extend(base)
+        out["credit"].extend(credit)
+        out["quantity"].extend(qty)
+
     def flush_command():
         legs = state["legs"]
         if not legs:
             return
         secs, q = state["secs"], state["q"]
         start = list(q)
+        zeros = [0] * len(secs)
         kind = legs[0][4]
         total = 0
-        spent = [0] * len(q)
+        spent = zeros
         for cmd, seq, receiver, pct, k in legs:
             base = q if k == _SINGLE else start
-            credits = [_trunc_pct(b, pct) for b in base]
-            for i, sec in enumerate(secs):
-                out.append((0, cmd, seq, state["sender"], receiver, sec, base[i], credits[i], 0))
+            credits = amounts(base, pct)
+            emit(0, cmd, seq, receiver, secs, list(base), credits, zeros)
             if k == _SINGLE:
                 q = [a - c for a, c in zip(q, credits)]
             else:
@@ -351,29 +373,43 @@ def fold_sender_legs(batches):
     def flush_sender():
         flush_command()
         if state["sender"] is not None:
-            for sec, qty in zip(state["secs"], state["q"]):
-                out.append((1, 0, 0, state["sender"], "", sec, 0, 0, qty))
+            n = len(state["secs"])
+            emit(1, 0, 0, "", state["secs"], [0] * n, [0] * n, state["q"])
         state.update(sender=None, secs=[], q=[], cmd=None, legs=[])
 
+    def take():
+        nonlocal out
+        frame = pd.DataFrame(out, columns=cols)
+        out = {c: [] for c in cols}
+        return frame
+
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.sender != state["sender"]:
+        senders = pdf["sender"].tolist()
+        rks = pdf["rk"].tolist()
+        cmds = pdf["command_id"].tolist()
+        seqs = pdf["seq"].tolist()
+        secs = pdf["security"].tolist()
+        qtys = pdf["quantity"].tolist()
+        receivers = pdf["receiver"].tolist()
+        pcts = pdf["pct"].tolist()
+        kinds = pdf["kind"].tolist()
+        for i in range(len(senders)):
+            if senders[i] != state["sender"]:
                 flush_sender()
-                state["sender"] = row.sender
-            if row.rk == 0:
-                state["secs"].append(row.security)
-                state["q"].append(int(row.quantity))
+                state["sender"] = senders[i]
+            if rks[i] == 0:
+                state["secs"].append(secs[i])
+                state["q"].append(int(qtys[i]))
             else:
-                if row.command_id != state["cmd"]:
+                if cmds[i] != state["cmd"]:
                     flush_command()
-                    state["cmd"] = row.command_id
-                state["legs"].append((int(row.command_id), int(row.seq), row.receiver, int(row.pct), int(row.kind)))
-        if len(out) >= 20000:
-            yield pd.DataFrame(out, columns=cols)
-            out = []
+                    state["cmd"] = cmds[i]
+                state["legs"].append((int(cmds[i]), int(seqs[i]), receivers[i], int(pcts[i]), int(kinds[i])))
+        if len(out["sender"]) >= 50000:
+            yield take()
     flush_sender()
-    if out:
-        yield pd.DataFrame(out, columns=cols)
+    if out["sender"]:
+        yield take()
 
 
 def sender_fold(legs: DataFrame, start: DataFrame) -> DataFrame:
