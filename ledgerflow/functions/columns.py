@@ -67,14 +67,15 @@ def pct_amount(quantity: Column, pct: Column) -> Column:
 
     A null quantity counts as 0. The common case stays in 64-bit integer
     arithmetic; products that could overflow 64 bits are taken through a
-    38-digit decimal instead, whose quotient always fits a 64-bit result for
-    32-bit percentages.
+    38-digit decimal instead, and a quotient that does not fit 64 bits raises
+    (an ANSI cast overflow) rather than wrapping.
     """
     q = F.coalesce(quantity.cast("long"), F.lit(0).cast("long"))
     p = pct.cast("long")
     safe = (F.abs(q) <= F.lit(_LONG_SAFE_QUANTITY)) & (F.abs(p) <= F.lit(100))
     wide = q.cast("decimal(38,0)") * p.cast("decimal(38,0)")
-    return F.when(safe, intdiv(q * p, 100)).otherwise(intdiv(wide, 100).cast("long"))
+    toward_zero = F.when(wide >= 0, F.floor(wide / 100)).otherwise(F.ceil(wide / 100))
+    return F.when(safe, intdiv(q * p, 100)).otherwise(toward_zero.cast("long"))
 
 
 def batch_debit(credited: Column, total_pct: Column) -> Column:

@@ -26,8 +26,14 @@ def test_strip_control_matches_jvm_trim(spark):
     assert got == {n: M._strip(n) for n in names}
 
 
+def _fits(pair):
+    q, p = pair
+    return -(2**63) <= M.trunc_pct(q, p) <= 2**63 - 1
+
+
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.tuples(st.integers(-(2**40), 6 * 10**10), st.integers(-(2**31), 2**31 - 1)), min_size=1, max_size=30))
+@given(st.lists(st.tuples(st.integers(-(2**40), 6 * 10**10), st.integers(-(2**31), 2**31 - 1)).filter(_fits),
+                min_size=1, max_size=30))
 def test_pct_amount_is_exact(spark, pairs):
     df = spark.createDataFrame(pairs, "q long, p int")
     got = [r.a for r in df.select(pct_amount(df.q, df.p).alias("a")).collect()]
@@ -38,3 +44,11 @@ def test_batch_debit_in_doubles(spark):
     df = spark.createDataFrame([(100, 55), (250, 33), (1000, 150), (None, 10)], "c long, t long")
     got = [r.d for r in df.select(batch_debit(df.c, df.t).alias("d")).collect()]
     assert got == [44, 167, -500, 0]
+
+
+def test_pct_amount_overflow_raises(spark):
+    import pytest
+
+    df = spark.createDataFrame([(-1_090_375_324_565, 845_889_687)], "q long, p int")
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        df.select(pct_amount(df.q, df.p)).collect()
