@@ -502,7 +502,6 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
     if chained.limit(1).count() == 0:
         return first, 1
 
-    chained = cut_lineage(chained)
     chained_open = cut_lineage(
         opening.where(F.col("chained")).select(
             "command_id", "seq", "sender", "receiver", "pct", "security", "q0", F.lit(True).alias("held")
@@ -514,12 +513,10 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
         fixed.unionByName(first.select("command_id", "seq", "receiver", "security", "credit"))
         .join(senders, ["command_id", "receiver"], "left_semi")
     )
-    cur = cut_lineage(
-        chained_open.select(
-            "command_id", "seq", "security", "sender", "receiver",
-            F.coalesce(F.col("q0"), F.lit(0).cast("long")).alias("base"),
-            pct_amount(F.col("q0"), F.col("pct")).alias("credit"),
-        )
+    cur = chained_open.select(
+        "command_id", "seq", "security", "sender", "receiver",
+        F.coalesce(F.col("q0"), F.lit(0).cast("long")).alias("base"),
+        pct_amount(F.col("q0"), F.col("pct")).alias("credit"),
     )
     w = (
         Window.partitionBy("command_id", "name", "security")
@@ -674,7 +671,9 @@ def settle(legs: DataFrame, current: DataFrame, history: DataFrame,
         )
     )
 
-    changed = cut_lineage(pure_final.unionByName(recv_final).unionByName(dual_final))
+    # Left lazy: sinks materialize it once (run_settlement writes it, then
+    # builds the new holdings from the written copy).
+    changed = pure_final.unionByName(recv_final).unionByName(dual_final)
     holdings = upsert_positions(pos, changed)
     added = accepted.select("command_id", "seq", "sender", "receiver", "pct")
     new_history = history.select("command_id", "seq", "sender", "receiver", "pct").unionByName(added)

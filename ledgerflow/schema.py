@@ -29,8 +29,10 @@ BATCH_OVER_BUDGET = "BATCH_OVER_BUDGET"
 ROLE_CONFLICT_IN_BATCH = "ROLE_CONFLICT_IN_BATCH"
 ACCEPTED = "ACCEPTED"
 
-# Settlement policies: "as_coded" reproduces the original program's arithmetic
-# and gate; "strict" follows its documented rules and conserves shares.
+# Settlement policies: "as_coded" keeps the ledger's long-standing arithmetic
+# and budget gate (credits chain inside a batch, the debit is computed in
+# doubles, a batch runs if any sender is under budget); "strict" enforces the
+# documented rules and conserves shares.
 AS_CODED = "as_coded"
 STRICT = "strict"
 POLICIES = (AS_CODED, STRICT)

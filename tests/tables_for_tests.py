@@ -8,8 +8,7 @@ from ledgerflow import schema as S
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
-# The three-holder opening positions of the original console program:
-# made-up holders and quantities used only as test input.
+# Three made-up holders and their opening positions, used only as test input.
 SEED = [
     ("Share1", "Jim", 1000), ("Share3", "Jim", 250),
     ("Share1", "Pam", 500), ("Share2", "Pam", 500), ("Share3", "Pam", 250),

@@ -45,33 +45,33 @@ SEED_AS_IS = _expect()
 
 CASES = [
     # name, requests, modes, expected as coded, expected strict
-    ("G1 truncation", [(1, 0, "new", "Jim", "Ann", "33")], ("new",),
+    ("truncation", [(1, 0, "new", "Jim", "Ann", "33")], ("new",),
      _expect(Jim=(670, None, 168), Ann=(330, None, 82)), None),
-    ("G2 created, untouched and merged rows", [(1, 0, "existing", "Jim", "Dwight", "33")], ("existing",),
+    ("created, untouched and merged rows", [(1, 0, "existing", "Jim", "Dwight", "33")], ("existing",),
      _expect(Jim=(670, None, 168), Dwight=(330, 500, 582)), None),
-    ("G3 everything moves", [(1, 0, "new", "Jim", "Ann", "100")], ("new",),
+    ("everything moves", [(1, 0, "new", "Jim", "Ann", "100")], ("new",),
      _expect(Jim=(0, None, 0), Ann=(1000, None, 250)), None),
-    ("G4 zero rows are written", [(1, 0, "new", "Jim", "Ann", "0")], ("new",),
+    ("zero rows are written", [(1, 0, "new", "Jim", "Ann", "0")], ("new",),
      _expect(Ann=(0, None, 0)), None),
-    ("G5 negative percentage", [(1, 0, "existing", "Jim", "Pam", "-33")], ("existing",),
+    ("negative percentage", [(1, 0, "existing", "Jim", "Pam", "-33")], ("existing",),
      _expect(Jim=(1330, None, 332), Pam=(170, 500, 168)), None),
-    ("G6 batch rounding loses a share", [(1, 0, "batch", "Jim", "Ann", "33")], ("batch",),
+    ("batch rounding loses a share", [(1, 0, "batch", "Jim", "Ann", "33")], ("batch",),
      _expect(Jim=(670, None, 167), Ann=(330, None, 82)), _expect(Jim=(670, None, 168), Ann=(330, None, 82))),
-    ("G7 no compounding", [(1, 0, "batch", "Jim", "Pam", "10"), (1, 1, "batch", "Jim", "Dwight", "20")],
+    ("no compounding", [(1, 0, "batch", "Jim", "Pam", "10"), (1, 1, "batch", "Jim", "Dwight", "20")],
      ("batch",), _expect(Jim=(700, None, 175), Pam=(600, 500, 275), Dwight=(200, 500, 550)), "same"),
-    ("G8 fan-in", [(1, 0, "batch", "Jim", "Dwight", "10"), (1, 1, "batch", "Pam", "Dwight", "10")],
+    ("fan-in", [(1, 0, "batch", "Jim", "Dwight", "10"), (1, 1, "batch", "Pam", "Dwight", "10")],
      ("batch",), _expect(Jim=(900, None, 225), Pam=(450, 450, 225), Dwight=(150, 550, 550)), "same"),
-    ("G9 exactly 100 is over budget", [(1, 0, "batch", "Jim", "Ann", "50"), (1, 1, "batch", "Jim", "Bob", "50")],
+    ("exactly 100 is over budget", [(1, 0, "batch", "Jim", "Ann", "50"), (1, 1, "batch", "Jim", "Bob", "50")],
      ("batch",), SEED_AS_IS, SEED_AS_IS),
-    ("G10 one sender under budget lets all run",
+    ("one sender under budget lets all run",
      [(1, 0, "batch", "Jim", "Ann", "60"), (1, 1, "batch", "Jim", "Bob", "60"), (1, 2, "batch", "Pam", "Ann", "10")],
      ("batch",), _expect(Jim=(-200, None, -50), Pam=(450, 450, 225), Ann=(650, 50, 175), Bob=(600, None, 150)),
      SEED_AS_IS),
-    ("G11 chain in a batch", [(1, 0, "batch", "Jim", "Pam", "50"), (1, 1, "batch", "Pam", "Dwight", "50")],
+    ("chain in a batch", [(1, 0, "batch", "Jim", "Pam", "50"), (1, 1, "batch", "Pam", "Dwight", "50")],
      ("batch",), _expect(Jim=(500, None, 125), Pam=(500, 250, 187), Dwight=(500, 750, 687)), SEED_AS_IS),
-    ("G12 chain order matters", [(1, 0, "batch", "Pam", "Dwight", "50"), (1, 1, "batch", "Jim", "Pam", "50")],
+    ("chain order matters", [(1, 0, "batch", "Pam", "Dwight", "50"), (1, 1, "batch", "Jim", "Pam", "50")],
      ("batch",), _expect(Jim=(500, None, 125), Pam=(500, 250, 187), Dwight=(250, 750, 625)), SEED_AS_IS),
-    ("G13 steps compound", [(1, 0, "new", "Jim", "Ann", "10"), (2, 0, "existing", "Jim", "Ann", "10")],
+    ("steps compound", [(1, 0, "new", "Jim", "Ann", "10"), (2, 0, "existing", "Jim", "Ann", "10")],
      S.MODES, _expect(Jim=(810, None, 203), Ann=(190, None, 47)), None),
 ]
 
