@@ -310,72 +310,62 @@ def _coded_debit(q: int, total: int) -> int:
 
 
 def fold_sender_legs(batches):
-    """Stream one partition sorted by (sender, rk, command_id, seq) and fold each sender.
-
-    Rows with rk 0 are the sender's opening positions; rows with rk 1 its
-    accepted legs. Emits one credit row per (leg, position) and one final row
-    per position. Only the current sender's positions are held in memory.
-    Each leg is one vector step over the sender's positions: numpy int64
-    when every product provably fits in 64 bits, exact Python integers
-    otherwise.
+    """Stream one partition sorted by (sender, security, rk, command_id, seq) and fold each position.
+
+    For every (sender, security) the partition holds its opening quantity
+    (rk 0) followed by the sender's accepted legs (rk 1) in command order.
+    Emits one credit row per leg and one final row per position. Each
+    position's chain is folded on its own with exact integers; only the
+    current position and the current command's legs are held in memory.
     """
-    import numpy as np
     import pandas as pd
 
     cols = [f.name for f in _FOLD_OUT.fields]
     out = {c: [] for c in cols}
-    state = {"sender": None, "secs": [], "q": [], "cmd": None, "legs": []}
-
-    def amounts(base, pct):
-        if len(base) and max(abs(int(x)) for x in base) * abs(pct) <= 2**63 - 1:
-            prod = np.asarray(base, dtype=np.int64) * np.int64(pct)
-            return (np.sign(prod) * (np.abs(prod) // 100)).tolist()
-        return [_trunc_pct(int(x), pct) for x in base]
-
-    def emit(kind, cmd, seq, receiver, secs, base, credit, qty):
-        n = len(secs)
-        out["out_kind"].extend([kind] * n)
-        out["command_id"].extend([cmd] * n)
-        out["seq"].extend([seq] * n)
-        out["sender"].extend([state["sender"]] * n)
-        out["receiver"].extend([receiver] * n)
-        out["security"].extend(secs)
-        out["base"].extend(base)
-        out["credit"].extend(credit)
-        out["quantity"].extend(qty)
+    state = {"key": None, "q": 0, "cmd": None, "legs": []}
+
+    def emit(kind, cmd, seq, receiver, base, credit, qty):
+        sender, security = state["key"]
+        out["out_kind"].append(kind)
+        out["command_id"].append(cmd)
+        out["seq"].append(seq)
+        out["sender"].append(sender)
+        out["receiver"].append(receiver)
+        out["security"].append(security)
+        out["base"].append(base)
+        out["credit"].append(credit)
+        out["quantity"].append(qty)
 
     def flush_command():
         legs = state["legs"]
         if not legs:
             return
-        secs, q = state["secs"], state["q"]
-        start = list(q)
-        zeros = [0] * len(secs)
+        q = state["q"]
+        start = q
         kind = legs[0][4]
         total = 0
-        spent = zeros
+        spent = 0
         for cmd, seq, receiver, pct, k in legs:
             base = q if k == _SINGLE else start
-            credits = amounts(base, pct)
-            emit(0, cmd, seq, receiver, secs, list(base), credits, zeros)
+            credit = _trunc_pct(base, pct)
+            emit(0, cmd, seq, receiver, base, credit, 0)
             if k == _SINGLE:
-                q = [a - c for a, c in zip(q, credits)]
+                q -= credit
             else:
                 total += pct
-                spent = [a + c for a, c in zip(spent, credits)]
+                spent += credit
         if kind == _CODED_BATCH:
-            q = [_coded_debit(a, total) for a in start]
+            q = _coded_debit(start, total)
         elif kind == _STRICT_BATCH:
-            q = [a - c for a, c in zip(start, spent)]
+            q = start - spent
         state["q"] = q
         state["legs"] = []
 
-    def flush_sender():
+    def flush_position():
         flush_command()
-        if state["sender"] is not None:
-            n = len(state["secs"])
-            emit(1, 0, 0, "", state["secs"], [0] * n, [0] * n, state["q"])
-        state.update(sender=None, secs=[], q=[], cmd=None, legs=[])
+        if state["key"] is not None:
+            emit(1, 0, 0, "", 0, 0, state["q"])
+        state.update(key=None, q=0, cmd=None, legs=[])
 
     def take():
         nonlocal out
@@ -385,21 +375,21 @@ def fold_sender_legs(batches):
 
     for pdf in batches:
         senders = pdf["sender"].tolist()
+        secs = pdf["security"].tolist()
         rks = pdf["rk"].tolist()
         cmds = pdf["command_id"].tolist()
         seqs = pdf["seq"].tolist()
-        secs = pdf["security"].tolist()
         qtys = pdf["quantity"].tolist()
         receivers = pdf["receiver"].tolist()
         pcts = pdf["pct"].tolist()
         kinds = pdf["kind"].tolist()
         for i in range(len(senders)):
-            if senders[i] != state["sender"]:
-                flush_sender()
-                state["sender"] = senders[i]
+            key = (senders[i], secs[i])
+            if key != state["key"]:
+                flush_position()
+                state["key"] = key
             if rks[i] == 0:
-                state["secs"].append(secs[i])
-                state["q"].append(int(qtys[i]))
+                state["q"] = int(qtys[i])
             else:
                 if cmds[i] != state["cmd"]:
                     flush_command()
@@ -407,36 +397,43 @@ def fold_sender_legs(batches):
                 state["legs"].append((int(cmds[i]), int(seqs[i]), receivers[i], int(pcts[i]), int(kinds[i])))
         if len(out["sender"]) >= 50000:
             yield take()
-    flush_sender()
+    flush_position()
     if out["sender"]:
         yield take()
 
 
 def sender_fold(legs: DataFrame, start: DataFrame) -> DataFrame:
-    """Fold accepted legs of senders that never receive over their positions.
+    """Fold accepted legs of senders that never receive over each of their positions.
 
     ``legs``: command_id, seq, sender, receiver, pct, kind. ``start``: holder,
-    security, quantity. Returns ``_FOLD_OUT`` rows: out_kind 0 credit rows
-    (base = the sender's quantity the leg is computed on), out_kind 1 final
-    positions.
+    security, quantity. Every leg is paired with each position of its sender
+    (one row per credit, the size of the output anyway), and the data is
+    hash-partitioned by (sender, security): a sender with very many legs is
+    spread over its positions, and only one position's chain, which is
+    sequential by nature, stays in one task. Returns ``_FOLD_OUT`` rows:
+    out_kind 0 credit rows (base = the quantity the leg is computed on),
+    out_kind 1 final positions.
     """
-    pos_rows = start.select(
+    pos = start.select(
         F.col("holder").alias("sender"),
+        "security",
+        F.coalesce(F.col("quantity"), F.lit(0).cast("long")).alias("quantity"),
+    )
+    pos_rows = pos.select(
+        "sender", "security",
         F.lit(0).alias("rk"),
         F.lit(-(2**63)).cast("long").alias("command_id"),
         F.lit(-1).alias("seq"),
-        F.col("security"),
-        F.coalesce(F.col("quantity"), F.lit(0).cast("long")).alias("quantity"),
+        "quantity",
         F.lit("").alias("receiver"),
         F.lit(0).alias("pct"),
         F.lit(0).alias("kind"),
     )
-    leg_rows = legs.select(
-        "sender",
+    leg_rows = legs.join(pos.select("sender", "security"), "sender").select(
+        "sender", "security",
         F.lit(1).alias("rk"),
         "command_id",
         "seq",
-        F.lit("").alias("security"),
         F.lit(0).cast("long").alias("quantity"),
         "receiver",
         "pct",
@@ -445,8 +442,8 @@ def sender_fold(legs: DataFrame, start: DataFrame) -> DataFrame:
     ship_by_value(__name__)
     stream = (
         pos_rows.unionByName(leg_rows)
-        .repartition("sender")
-        .sortWithinPartitions("sender", "rk", "command_id", "seq")
+        .repartition("sender", "security")
+        .sortWithinPartitions("sender", "security", "rk", "command_id", "seq")
     )
     return stream.mapInPandas(fold_sender_legs, _FOLD_OUT)
 
