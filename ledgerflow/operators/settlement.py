@@ -18,11 +18,12 @@ set-based plan possible:
   not by the number of commands.
 * A sender's quantity only changes through its own sends (it can receive
   nothing before, and nothing after). **Amounts** are a fold over each
-  sender's accepted legs in command order. Truncation makes the steps
-  non-associative, so the fold is sequential per sender: the data is
-  hash-partitioned by sender, sorted, and streamed through ``mapInPandas``
-  with one sender's positions as the only state, so a sender with a huge
-  number of legs needs no more memory than one with a few.
+  sender's accepted legs in command order, separately per position.
+  Truncation makes the steps non-associative, so each position's fold is
+  sequential: the data is hash-partitioned by (sender, security), sorted,
+  and streamed through ``mapInPandas`` one position at a time, so a sender
+  with a huge number of legs is spread over its positions and needs no more
+  memory than one with a few.
 * Dual names occur only inside one batch and start from their opening
   positions; their credits are resolved in rounds over the batch chains
   (``chain_credits``), a running sum per (command, name, security).
