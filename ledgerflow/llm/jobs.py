@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontamination, simhash, token_store
+from ledgerflow.llm import bpe, decontamination, simhash, token_store, toxicity
 from ledgerflow.llm.common import read_table
 from ledgerflow.sources import new_run_dir
 
@@ -60,3 +60,20 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("found.items"), ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
+    """A model fitted to two thirds of the labels; the last third stays for measuring it."""
+    labels = read_table(spark, base_dir, "labels").where(~_held_out("doc_id"))
+    return toxicity.train_on_labels(read_table(spark, base_dir, "documents"), labels)
+
+
+def _held_out(id_col: str) -> Column:
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, and whether its label was held out of the training."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = toxicity.with_scores(docs, toxicity_model(spark, base_dir), score_col="score")
+    return found.select("doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
