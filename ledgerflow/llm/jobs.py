@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontamination, simhash, token_store, toxicity
+from ledgerflow.llm import bpe, decontamination, line_dedup, repeats, simhash, token_store, toxicity
 from ledgerflow.llm.common import read_table
 from ledgerflow.sources import new_run_dir
 
@@ -77,3 +77,16 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     found = toxicity.with_scores(docs, toxicity_model(spark, base_dir), score_col="score")
     return found.select("doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes of every document that repeat 100 or more bytes of earlier text, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, with its former and present number of lines."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"))
+    kept = line_dedup.drop_repeated_lines(docs)
+    return kept.select("doc_id", "text", "n_lines")
