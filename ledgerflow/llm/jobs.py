@@ -8,11 +8,12 @@ that the environment variable TOKENIZER_DIR names, and travel with the job.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontamination, line_dedup, repeats, simhash, token_store, toxicity
+from ledgerflow.llm import bpe, decontamination, embedding_links, line_dedup, pseudonyms, repeats, shards, simhash, token_store, toxicity
 from ledgerflow.llm.common import read_table
 from ledgerflow.sources import new_run_dir
 
@@ -90,3 +91,25 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"))
     kept = line_dedup.drop_repeated_lines(docs)
     return kept.select("doc_id", "text", "n_lines")
+
+
+def pseudonymized_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms of the same format.
+
+    ``key`` is the secret behind the pseudonyms (default: the environment
+    variable PSEUDONYM_KEY). Without one a fresh key is drawn, and pseudonyms
+    are alike within this run only.
+    """
+    key = key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
+    return pseudonyms.pseudonymize(read_table(spark, base_dir, "documents"), key)
+
+
+def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of links and group of every embedding; one of each group is kept."""
+    return embedding_links.near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, base_dir: str, shard_count: int = 256) -> DataFrame:
+    """The training shard of every document, placed by its id."""
+    names = [f"shard-{k:05d}" for k in range(shard_count)]
+    return shards.assign_shards(read_table(spark, base_dir, "documents").select("doc_id"), names, ["doc_id"])
