@@ -98,14 +98,17 @@ def trie_pairs(cells: np.ndarray, keys: np.ndarray, bits: int, budget: int) -> I
         a_mid, b_mid = a_end - (count[a_end] - count[a]), b_end - (count[b_end] - count[b])
         same = a == b
         pairs = [(a, a_mid, b, b_mid, errors), (a_mid, a_end, b_mid, b_end, errors), (a, a_mid, b_mid, b_end, errors + 1), (a_mid, a_end, b, b_mid, errors + 1)]
+        below = []
         for k, pair in enumerate(pairs):
             keep = (pair[0] < pair[1]) & (pair[2] < pair[3]) & (pair[4] <= budget)
             if k == 3:
                 keep &= ~same  # the mirror image of the pair before
             if k < 2:
                 keep &= ~(same & (pair[1] - pair[0] == 1))
-            kept = np.stack([x[keep] for x in pair])
-            stack += [(bit, kept[:, at : at + _PAIRS]) for at in range(0, kept.shape[1], _PAIRS)]
+            below.append(np.stack([x[keep] for x in pair]))
+        # All pairs of a level go on together, so the steps are few and large.
+        kept = np.concatenate(below, axis=1)
+        stack += [(bit, kept[:, at : at + _PAIRS]) for at in range(0, kept.shape[1], _PAIRS)]
 
 
 def _join_cells(max_bits: int):
