@@ -21,8 +21,8 @@ from ledgerflow.llm.common import slices, utf8, worker_store
 
 # How byte-level BPE cuts a text into pieces before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Encoded pieces that a Python worker keeps for the next texts.
-_KEPT_PIECES = 600_000
+# Encoded pieces that a Python worker keeps for the next texts, as many again of those before.
+_KEPT_PIECES = 250_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -75,6 +75,7 @@ class TrieEncoder:
         self.packed = [int(k).to_bytes(4, "little") for k in range(len(self.bytes_of))]
         self.apart: dict[tuple[int, int], bool] = {}
         self.encoded: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge joins the two tokens' bytes before the merge of rank ``until``.
@@ -138,10 +139,13 @@ class TrieEncoder:
         for text in pieces:
             seen.update(*text)
         if len(self.encoded) > _KEPT_PIECES:
-            self.encoded = {p: self.encoded[p] for p in seen & self.encoded.keys()}
+            self.encoded, self.before = {}, self.encoded
         if len(self.apart) > 4 * _KEPT_PIECES:
             self.apart.clear()
-        self.encode_pieces(seen - self.encoded.keys())
+        new = seen - self.encoded.keys()
+        known = new & self.before.keys()
+        self.encoded.update((p, self.before[p]) for p in known)
+        self.encode_pieces(list(new - known))
         found = []
         for text, split in zip(pieces, parts):
             runs = [b"".join(map(self.encoded.__getitem__, p)) for p in text]
@@ -175,7 +179,7 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for part in slices(batch, 1, 4 << 20):
+            for part in slices(batch, 1, 1 << 20):
                 ids = encoder.encode([x or "" for x in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 

@@ -187,7 +187,7 @@ def with_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text", s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = _compressor(model.ordinary), _compressor(model.toxic)
         for batch in batches:
-            for part in slices(batch, spot):
+            for part in slices(batch, spot, 1 << 20):
                 scores = model._score(utf8(part.column(spot)), compressors)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], schema.names)
 
