@@ -6,15 +6,18 @@ deletion variants, equal variants meet by hash, and each line is compared with
 the earliest one it meets: no pairs within a group are formed.
 
 Most lines have no near copy, so variants are only made for lines that agree
-with another one outside one of a few blocks, and only inside that block.
+with another one outside one of two blocks, and only inside that block. What is
+still needed of the lines is told to all tasks by a bitmap of fixed size, which
+lets too many lines through at worst; an exact join follows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.tasks import ship_by_value
@@ -23,7 +26,9 @@ from ledgerflow.sources import cut_lineage
 
 # Shorter lines stay: a few words recur without being copies.
 MIN_CHARS = 20
-BLOCKS = 4
+BLOCKS = 2
+# Bits of a bitmap, which goes to every task: 2 MB.
+_BITS = 1 << 24
 
 
 def _block(size: int, shorter: int, block: int) -> tuple[int, int]:
@@ -71,37 +76,63 @@ def _variants(line: str, blocks: list[int]) -> dict[int, bool]:
     return found
 
 
-def _list_lines(min_chars: int):
+def _bitmap(numbers: DataFrame) -> np.ndarray:
+    """Marks of 64-bit numbers (the only column), by their last bits; of fixed size for any table."""
+    number = F.col(numbers.columns[0]).bitwiseAND(F.lit(_BITS - 1))
+    words = numbers.groupBy(F.shiftright(number, 6).cast("int").alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")
+    )
+    found, marks = words.toArrow(), np.zeros(_BITS // 64, np.int64)
+    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return marks
+
+
+def _marked(marks: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    at = numbers & (_BITS - 1)
+    return (marks[at >> 6] >> (at & 63) & 1).astype(bool)
+
+
+def _number(line: str = "line") -> Column:
+    """The last 64 bits of a line's hash."""
+    return F.conv(F.hex(F.substring(line, 9, 8)), 16, -10).cast("long")
+
+
+def _list_lines(min_chars: int, marks: np.ndarray | None = None):
+    """Place and hash of each line, with its block keys or, given marks, the text of marked lines."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
         for batch in batches:
-            for part in slices(batch, 1):
-                docs, numbers, ids, keys = [], [], [], []
+            for part in slices(batch, 1, 1 << 20):
+                rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     for number, line in enumerate((text or "").split("\n")):
                         line = line.strip()
                         if len(line) >= min_chars:
-                            docs.append(doc_id)
-                            numbers.append(number)
-                            ids.append(xxhash.xxh3_128_digest(line.encode()))
-                            keys.append(_keys(line))
-                columns = [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(ids, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "number", "line", "keys"])
+                            rows.append((doc_id, number, xxhash.xxh3_128_digest(line.encode()), line))
+                if marks is not None and rows:
+                    hashes = np.frombuffer(b"".join(r[2] for r in rows), ">i8")[1::2].astype(np.int64)
+                    rows = [rows[k] for k in np.flatnonzero(_marked(marks, hashes))]
+                docs, numbers, ids, lines = zip(*rows) if rows else [[]] * 4
+                last = pa.array(lines, pa.string()) if marks is not None else pa.array(map(_keys, lines), pa.list_(pa.int64()))
+                columns = [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(ids, pa.binary()), last]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "number", "line", "keys" if marks is None else "text"])
 
     return run
 
 
-def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, 1):
-            rows = []
-            for doc_id, text, wanted in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2).to_pylist()):
-                lines = text.split("\n")
-                rows += [(x["line"], doc_id, x["number"], lines[x["number"]].strip(), x["blocks"]) for x in wanted if x["number"] < len(lines)]
-            columns = list(zip(*rows)) if rows else [[]] * 5
-            types = (pa.binary(), pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["line", "doc_id", "number", "text", "blocks"])
+def _marked_keys(marks: np.ndarray):
+    """A row for each marked block key of a line."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(1).flatten().to_numpy()
+            at = np.flatnonzero(_marked(marks, keys))
+            line = batch.column(0).take(pa.array(at // (2 * BLOCKS)))
+            yield pa.RecordBatch.from_arrays([line, pa.array((at % (2 * BLOCKS)).astype(np.int32)), pa.array(keys[at])], ["line", "block", "key"])
+
+    return run
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,16 +148,17 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(whole, pa.bool_()), *place], ["variant", "whole", "doc_id", "number"])
 
 
-def _near_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+def _near_lines(texts: DataFrame, distinct: DataFrame, min_chars: int) -> DataFrame:
     """Distinct lines within one edit of an earlier one, by the place of their first occurrence."""
-    keyed = distinct.select("line", "first", F.posexplode("keys").alias("block", "key"))
-    # A key is of use when two different lines hold it; only counts are shuffled per key.
-    shared = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("key")
-    wanted = keyed.join(shared, "key").groupBy("line", "first").agg(F.collect_set(F.col("block")).alias("blocks"))
-    by_doc = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("line", F.col("first.number").alias("number"), "blocks")).alias("wanted"))
-    lines = cut_lineage(
-        texts.where("text is not null").join(by_doc, "doc_id").mapInArrow(_read_lines, "line binary, doc_id long, number int, text string, blocks array<int>")
-    ).dropDuplicates(["doc_id", "number"])
+    # A key is of use when two different lines hold it; only two numbers are shuffled per key and task.
+    number = distinct.select(_number().alias("line"), F.explode("keys").alias("key"))
+    shared = cut_lineage(number.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("key"))
+    keyed = distinct.select("line", "keys").mapInArrow(_marked_keys(_bitmap(shared)), "line binary, block int, key long")
+    wanted = cut_lineage(keyed.join(shared, "key").groupBy("line").agg(F.collect_set("block").alias("blocks")))
+    wanted_lines = texts.mapInArrow(_list_lines(min_chars, _bitmap(wanted.select(_number()))), "doc_id long, number int, line binary, text string")
+    # Of equal lines the first place counts, so copies merge before they are shuffled.
+    first = wanted_lines.groupBy("line").agg(F.min(F.struct("doc_id", "number", "text")).alias("first"))
+    lines = cut_lineage(first.join(wanted, "line").select("line", "first.*", "blocks"))
     variants = lines.mapInArrow(_spread, "variant long, whole boolean, doc_id long, number int").select("variant", "whole", F.struct("doc_id", "number").alias("place"))
     earliest = variants.groupBy("variant").agg(
         F.min(F.when(F.col("whole"), F.col("place"))).alias("whole_place"), F.min(F.when(~F.col("whole"), F.col("place"))).alias("cut_place")
@@ -151,12 +183,16 @@ def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeat an id count as one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    lines = cut_lineage(texts.mapInArrow(_list_lines(min_chars), "doc_id long, number int, line binary, keys array<long>"))
+    lines = texts.mapInArrow(_list_lines(min_chars), "doc_id long, number int, line binary, keys array<long>")
     place = F.struct("doc_id", "number")
-    distinct = cut_lineage(lines.groupBy("line").agg(F.min(place).alias("first"), F.any_value("keys").alias("keys")))
-    near = _near_lines(texts, distinct).withColumn("near", F.lit(True))
-    judged = distinct.select("line", "first").join(near, "first", "left")
-    gone = lines.select("line", place.alias("place")).join(judged, "line").where((F.col("place") != F.col("first")) | F.col("near"))
+    distinct = cut_lineage(
+        lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.any_value("keys").alias("keys"))
+    )
+    near = _near_lines(texts, distinct, min_chars).withColumn("near", F.lit(True))
+    judged = distinct.select("line", "first", "last").join(near, "first", "left").where("near or first <> last")
+    judged = cut_lineage(judged.select("line", "first", "near"))
+    again = texts.mapInArrow(_list_lines(min_chars, _bitmap(judged.select(_number()))), "doc_id long, number int, line binary, text string")
+    gone = again.select("line", place.alias("place")).join(judged, "line").where((F.col("place") != F.col("first")) | F.col("near"))
     return gone.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.number").alias("numbers"))
 
 
