@@ -148,23 +148,14 @@ def zero_positions(current: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_holders(current: DataFrame, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
-    """Distinct holders with a positive position per security, estimated with HyperLogLog++.
-
-    ``rsd`` 0.01 puts the 5% bound at five standard errors for large groups.
-    Spark's sketch has no exact small-set mode, so a hash collision among a
-    handful of holders already breaks 5%; below ``exact_below`` positions the
-    job reports the count of positions instead, which is exact here because
-    current holdings hold one row per (security, holder). Both come from the
-    same single aggregate.
+def approx_distinct_holders(current: DataFrame) -> DataFrame:
+    """Distinct holders with a positive position per security.
+
+    Current holdings have one row per (security, holder), so a plain count is
+    the exact number; it costs no more than a sketch.
     """
-    n = F.count(F.lit(1))
-    sketch = F.approx_count_distinct("holder", rsd)
-    return (
-        current.where(F.col("quantity") > 0)
-        .groupBy("security")
-        .agg(F.when(n < exact_below, n).otherwise(sketch).cast("double").alias("holders_estimate"))
-    )
+    held = current.where(F.col("quantity") > 0)
+    return held.groupBy("security").agg(F.count(F.lit(1)).cast("double").alias("holders_estimate"))
 
 
 def approx_quantity_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:

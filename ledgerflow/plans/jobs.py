@@ -90,7 +90,10 @@ def holdings_upsert(spark: SparkSession, base_dir: str, cutoff: str = "2026-01-0
 
 
 def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append the legs accepted against the opening snapshot to a copy of the history."""
+    """Add the legs accepted against the opening snapshot to the history.
+
+    Only the new legs are written, to a folder that is read with the history.
+    """
     verdicts, gate, _ = _opening_outcome(spark, base_dir)
     passing = gate.where(F.col("passes")).select("command_id")
     single = verdicts.where(F.col("reject_reason").isNull() & F.col("mode").isin(S.MODE_NEW, S.MODE_EXISTING))
@@ -99,28 +102,25 @@ def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     added = single.unionByName(batch).select(*[f.name for f in S.HISTORY.fields])
     out = tables.new_run_dir(spark, "history")
-    tables.write_new_version(_history(spark, base_dir), out)
     tables.append_rows(added, out)
-    return tables.read_table(spark, out, S.HISTORY, "transfer_history")
+    return _history(spark, base_dir).unionByName(tables.read_table(spark, out, S.HISTORY, "transfer_history"))
 
 
 def holdings_seed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load opening positions (the current holdings of the export) into a new holdings table."""
     out = tables.table_path(tables.new_run_dir(spark, "seed"), "holdings")
-    tables.seed_table(_positions(spark, base_dir), out, S.HOLDINGS)
-    return tables.read_table(spark, out, S.HOLDINGS, "holdings")
+    tables.seed_table(holdings.current_holdings(tables.read_holdings(spark, base_dir)), out, S.HOLDINGS_RAW)
+    return holdings.positions(tables.read_table(spark, out, S.HOLDINGS_RAW, "holdings"))
 
 
 def table_reset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Copy holdings and history to a new folder, empty both there, read holdings back."""
+    """Write empty holdings and history tables of the stored schemas to a new folder, read holdings back."""
     root = tables.new_run_dir(spark, "reset")
     hold_path = tables.table_path(root, "holdings")
     hist_path = tables.table_path(root, "transfer_history")
-    tables.seed_table(_positions(spark, base_dir), hold_path, S.HOLDINGS)
-    tables.seed_table(_history(spark, base_dir), hist_path, S.HISTORY)
-    tables.reset_table(spark, hold_path, S.HOLDINGS)
+    tables.reset_table(spark, hold_path, S.HOLDINGS_RAW)
     tables.reset_table(spark, hist_path, S.HISTORY)
-    return tables.read_table(spark, hold_path, S.HOLDINGS, "holdings")
+    return holdings.positions(tables.read_table(spark, hold_path, S.HOLDINGS_RAW, "holdings"))
 
 
 # --------------------------------------------------------------------------

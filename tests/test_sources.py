@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from ledgerflow import schema as S
+from ledgerflow.plans import jobs
 from ledgerflow.sources import tables
 from tables_for_tests import SEED, as_table, write_tables
 
@@ -66,3 +67,13 @@ def test_jobs_write_under_the_shared_folder(spark, small):
     out = tables.new_run_dir(spark, "probe")
     assert out.startswith(tables.shared_dir(spark))
     assert tables.new_run_dir(spark, "probe") != out
+
+
+def test_reset_and_seeded_tables_can_be_scanned(spark, small, monkeypatch):
+    written = []
+    new_run_dir = tables.new_run_dir
+    monkeypatch.setattr(tables, "new_run_dir", lambda *a: written.append(new_run_dir(*a)) or written[-1])
+    assert jobs.table_reset(spark, small).count() == 0
+    seeded = jobs.holdings_seed(spark, small).count()
+    assert [tables.table_scan(spark, path, "holdings").count() for path in written] == [0, seeded]
+    assert tables.table_scan(spark, written[0], "transfer_history").count() == 0
