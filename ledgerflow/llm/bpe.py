@@ -154,6 +154,10 @@ class TrieEncoder:
             found.append(b"".join(runs))
         return found
 
+    def forget(self) -> None:
+        """Drop the encoded pieces, so that a worker's next job has the memory."""
+        self.encoded, self.before, self.apart = {}, {}, {}
+
     def decode(self, ids: bytes) -> bytes:
         """UTF-8 text of packed ids; bytes that are no UTF-8 become U+FFFD."""
         joined = b"".join(self.bytes_of[np.frombuffer(ids, "<u4")].tolist())
@@ -182,6 +186,7 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
             for part in slices(batch, 1, 1 << 20):
                 ids = encoder.encode([x or "" for x in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        encoder.forget()
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, rows.select("doc_id", F.lit(b"").alias("ids")).schema.simpleString()[7:-1].replace(":", " "))
