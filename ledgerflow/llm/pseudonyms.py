@@ -19,17 +19,51 @@ ROUNDS = 8
 # Dates permute within 1901-01-01 and the 7 * 28 years after it: 147 * 487 days.
 FIRST_DAY, DAYS = "1901-01-01", (147, 487)
 
+# Characters of an IBAN by country.
+IBAN_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+# Digits of a phone number, with the country's, where nearly all numbers of a country have as many.
+PHONE_SIZES = {
+    10: "45 47 65", 11: "1 7 27 31 33 34 40 41 48 56 61 370 371 386 852", 12: "30 44 52 57 58 90 91 351 380 420 421",
+}
+
+
+def _iban_pattern() -> str:
+    """IBANs as long as their country's are; of any length for countries not listed."""
+    either = lambda codes: "|".join(codes.split())
+    kinds = [rf"(?:{either(c)})\d\d(?: ?[A-Z\d]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z\d]{{{n % 4}}}" if n % 4 else "") for n, c in IBAN_SIZES.items()]
+    other = rf"(?!{either(' '.join(IBAN_SIZES.values()))})[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{2,7}}(?: ?[A-Z\d]{{1,3}})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(kinds)}|{other})"
+
+
+def _phone_pattern(others: list[str]) -> str:
+    """Numbers with a country code, of the country's size if one ends there, else up to 15 digits.
+
+    A value of one of the ``others`` that follows a space is not part of the number.
+    """
+    digit = r"(?:\)?[ .-]?\(?\d)"
+    sized = [rf"(?={'|'.join(codes.split())})\d{digit}{{{n - 1}}}" for n, codes in PHONE_SIZES.items()]
+    free = rf"[1-9]{digit}{{7,14}}"
+    return rf"\+(?:{'|'.join(sized)}|{free}(?= (?:{'|'.join(others)})(?!\d))|{free})"
+
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"[\p{L}\d._%+-]{1,64}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
+    "iban": _iban_pattern(),
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "date": r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
     "card": r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|[1-9]\d{12,18}",
     "us_phone": r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[2-9]\d\d[2-9]\d{6}",
-    "phone": r"\+[1-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,6}",
 }
+_SPACED_CARD = r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+PATTERNS["phone"] = _phone_pattern([*(PATTERNS[kind] for kind in ("ip", "date", "ssn", "us_phone")), _SPACED_CARD])
 
 
 def _anywhere() -> str:

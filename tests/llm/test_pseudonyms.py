@@ -58,6 +58,20 @@ def test_valid_values_become_other_valid_values_of_the_same_format(spark):
     assert ip != "152.143.123.131" and all(int(x) < 256 for x in ip.split("."))
 
 
+def test_values_end_where_a_following_word_or_number_starts(spark):
+    ibans = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "PL61109010140000071219812874", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    phones = ["+44 20 7946 0958", "+49 30 1234567", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "+49 (30) 123-456 78"]
+    alone = dict(zip(ibans + phones, _pseudonyms(spark, ibans + phones)))
+    assert all(new != old and _shape(new) == _shape(old) for old, new in alone.items()) and all(_iban(alone[v]) for v in ibans)
+    cases = [(v, after) for v in ibans for after in ("BIC", "EUR", "12", "7", "2024")] + [(v, "12345678901") for v in phones]
+    cases += [("+44 20 7946 0958", "42"), ("+33 1 23 45 67 89", "7 items")]
+    assert _pseudonyms(spark, [f"{v} {after}" for v, after in cases]) == [f"{alone[v]} {after}" for v, after in cases]
+    values = ["2024-10-01", "01.10.2024", "743-555-3824", "4111 1111 1111 1111", "10.20.30.40", "123-45-6789"]
+    pairs = [(a, b) for a in phones for b in values]
+    after = dict(zip(values, _pseudonyms(spark, values)))
+    assert _pseudonyms(spark, [f"{a} {b}" for a, b in pairs]) == [f"{alone[a]} {after[b]}" for a, b in pairs]
+
+
 def test_equal_cards_are_linked_whatever_their_spacing_and_the_key_counts(spark):
     spaced, plain = _pseudonyms(spark, ["4111 1111 1111 1111", "4111111111111111"])
     assert spaced.replace(" ", "") == plain
