@@ -10,14 +10,15 @@ from SQL functions; no row moves.
 
 from __future__ import annotations
 
+from calendar import isleap, monthrange
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-# Dates permute within 1901-01-01 and the 7 * 28 years after it: 147 * 487 days.
-FIRST_DAY, DAYS = "1901-01-01", (147, 487)
+# Dates of other years stay as they are.
+YEARS = range(1800, 2200)
 
 # Characters of an IBAN by country.
 IBAN_SIZES = {
@@ -57,7 +58,7 @@ PATTERNS = {
     "email": r"[\p{L}\d._%+-]{1,64}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "iban": _iban_pattern(),
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "date": r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
+    "date": r"\d{4}-\d\d?-\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}",
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
     "card": r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|[1-9]\d{12,18}",
     "us_phone": r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[2-9]\d\d[2-9]\d{6}",
@@ -90,7 +91,7 @@ def _rounds(left: Column, right: Column, mix: Callable[[Column, Column, Column,
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), state, step, lambda s: join(s["left"], s["right"]))
 
 
-def _permute_number(left: Column, right: Column, sizes: tuple[int, int], key: str, join: Callable[[Column, Column], Column]) -> Column:
+def _permute_number(left: Column, right: Column, sizes: tuple[int | Column, int | Column], key: str, join: Callable[[Column, Column], Column]) -> Column:
     """Permute the pairs (left, right) below ``sizes``; ``join`` makes the result of the new pair."""
 
     def mix(half: Column, other: Column, i: Column, first: bool) -> Column:
@@ -160,14 +161,39 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    def of(form: str) -> Column:
-        day = F.date_diff(F.try_to_date(value, form), F.lit(FIRST_DAY).cast("date"))
-        new = _permute_number(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key, lambda a, b: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (a * DAYS[1] + b).cast("int")), form))
-        return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), new)
+    """A date written alike: as many digits, and the day first only where it was.
 
-    # With slashes the month is read first where that gives a date.
-    slashes = F.coalesce(of("MM/dd/yyyy"), of("dd/MM/yyyy"))
-    return F.when(value.contains("-"), of("yyyy-MM-dd")).when(value.contains("/"), slashes).otherwise(of("dd.MM.yyyy"))
+    Leap and common years permute among themselves, as do the days of a year
+    that can be written so. Every pair of a year and a day is then a date.
+    """
+    numbers = lambda found: F.split(F.lit(" ".join(map(str, found))), " ").cast("array<int>")
+    part = lambda k: F.split(value, "[-./]")[k]
+    # With slashes the month is read first where that gives a month.
+    slashes, high = value.contains("/"), part(0).cast("int") > 12
+    month_first = slashes & ~high
+    year = F.when(value.contains("-"), part(0)).otherwise(part(2)).cast("int")
+    month = F.when(month_first, part(0)).otherwise(part(1))
+    day = F.when(value.contains("-"), part(2)).when(month_first, part(1)).otherwise(part(0))
+    leap = F.coalesce(F.day(F.last_day(F.make_date(year, F.lit(2), F.lit(1)))) == 29, F.lit(False))
+    years = F.when(leap, numbers(filter(isleap, YEARS))).otherwise(numbers(y for y in YEARS if not isleap(y)))
+    every = numbers(100 * m + d for m in range(1, 13) for d in range(1, monthrange(2000, m)[1] + 1))
+    alike = lambda x: (
+        (leap | (x != 229)) & ((F.length(month) == 2) | (x < 1000)) & ((F.length(day) == 2) | (x % 100 < 10)) & (~(slashes & high) | (x % 100 > 12))
+    )
+
+    def made(s: Column) -> Column:
+        left = F.array_position(s["years"], year) - 1
+        right = F.array_position(s["days"], month.cast("int") * 100 + day.cast("int")) - 1
+
+        def join(a: Column, b: Column) -> Column:
+            y, at = s["years"][a.cast("int")].cast("string"), s["days"][b.cast("int")]
+            m, d = F.lpad(F.floor(at / 100).cast("string"), F.length(month), "0"), F.lpad((at % 100).cast("string"), F.length(day), "0")
+            gap = F.when(slashes, "/").otherwise(".")
+            return F.when(value.contains("-"), F.concat_ws("-", y, m, d)).when(month_first, F.concat_ws("/", m, d, y)).otherwise(F.concat(d, gap, m, gap, y))
+
+        return F.when((left >= 0) & (right >= 0), _permute_number(left, right, (F.size(s["years"]), F.size(s["days"])), key, join))
+
+    return F.transform(F.array(F.struct(years.alias("years"), F.filter(every, alike).alias("days"))), made)[0]
 
 
 def _ssn(value: Column, key: str) -> Column:
@@ -218,9 +244,9 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data of every whole text replaced by pseudonyms.
 
-    Covers e-mail addresses (the domain stays), IBANs, IPv4 addresses, dates,
-    US social security numbers, card numbers and phone numbers. Numbers that
-    fail their check stay as they are. The same ``key`` gives the same
+    Covers e-mail addresses (the domain stays), IBANs, IPv4 addresses, dates
+    in digits from 1800 to 2199, US social security numbers, card numbers and
+    phone numbers. Numbers that fail their check stay as they are. The same ``key`` gives the same
     pseudonyms in every run. Other columns, null and empty texts are unchanged.
     """
     text, pattern = F.col(text_col), F.lit(_anywhere())

@@ -85,6 +85,27 @@ def test_pseudonyms_are_a_permutation(spark):
         assert len(set(_pseudonyms(spark, values))) == len(values)
 
 
+def test_dates_of_any_usual_writing_permute_among_dates_written_alike(spark):
+    some = [date.fromordinal(date(1984, 1, 1).toordinal() + k) for k in range(731)]
+    some += [date(1800, 1, 1), date(1899, 12, 31), date(1900, 2, 28), date(2100, 3, 1), date(2199, 12, 31)]
+    forms = {
+        "3/14/1985": (lambda d: f"{d.month}/{d.day}/{d.year}", r"(?P<m>\d+)/(?P<d>\d+)/(?P<y>\d+)"),
+        "1.2.1990": (lambda d: f"{d.day}.{d.month}.{d.year}", r"(?P<d>\d+)\.(?P<m>\d+)\.(?P<y>\d+)"),
+        "1990-2-1": (lambda d: f"{d.year}-{d.month}-{d.day}", r"(?P<y>\d+)-(?P<m>\d+)-(?P<d>\d+)"),
+        "03/14/1985": (lambda d: f"{d:%m/%d/%Y}", r"(?P<m>\d+)/(?P<d>\d+)/(?P<y>\d+)"),
+        "14/3/1985": (lambda d: f"{d.day}/{d.month}/{d.year}" if d.day > 12 else None, r"(?P<d>\d+)/(?P<m>\d+)/(?P<y>\d+)"),
+    }
+    old = {write(d): pattern for write, pattern in forms.values() for d in some if write(d)}
+    new = _pseudonyms(spark, list(old))
+    assert len(set(new)) == len(old) and sum(a == b for a, b in zip(old, new)) < 5
+    for (text, pattern), made in zip(old.items(), new):
+        assert _shape(made) == _shape(text)
+        parts = re.fullmatch(pattern, made)
+        assert date(*(int(parts[k]) for k in "ymd")), (text, made)
+    odd = ["2/30/1985", "31.4.1990", "1900-2-29", "0/1/1990", "13/13/1990", "1799-12-31", "1.2.3", "0000-01-01"]
+    assert _pseudonyms(spark, odd) == odd
+
+
 def test_other_text_stays(spark):
     texts = [
         None, "", " ", "4111 1111 1111 1112", "1985-02-29", "1.2.3.4.5", "id_4111111111111111", "0.4111111111111111", "000-12-3456",
