@@ -1,4 +1,4 @@
-"""Drop lines that repeat an earlier line exactly or with one character changed.
+"""Drop lines that repeat an earlier line exactly or, unless short, with one character changed.
 
 Two lines are one edit apart when deleting one character from either, or from
 both at the same place, makes them equal. So each line is spread to its
@@ -24,7 +24,7 @@ from ledgerflow.functions.tasks import ship_by_value
 from ledgerflow.llm.common import slices, utf8
 from ledgerflow.sources import cut_lineage
 
-# Shorter lines stay: a few words recur without being copies.
+# Shorter lines go only when they are equal: one character makes other words of a few.
 MIN_CHARS = 20
 BLOCKS = 2
 # Bits of a bitmap, which goes to every task: 2 MB.
@@ -98,7 +98,10 @@ def _number(line: str = "line") -> Column:
 
 
 def _list_lines(min_chars: int, marks: np.ndarray | None = None):
-    """Place and hash of each line, with its block keys or, given marks, the text of marked lines."""
+    """Place and hash of each line that isn't empty, with its block keys or, given marks, the text of marked lines.
+
+    Lines under ``min_chars`` have no block keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -109,13 +112,13 @@ def _list_lines(min_chars: int, marks: np.ndarray | None = None):
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     for number, line in enumerate((text or "").split("\n")):
                         line = line.strip()
-                        if len(line) >= min_chars:
+                        if line:
                             rows.append((doc_id, number, xxhash.xxh3_128_digest(line.encode()), line))
                 if marks is not None and rows:
                     hashes = np.frombuffer(b"".join(r[2] for r in rows), ">i8")[1::2].astype(np.int64)
                     rows = [rows[k] for k in np.flatnonzero(_marked(marks, hashes))]
                 docs, numbers, ids, lines = zip(*rows) if rows else [[]] * 4
-                last = pa.array(lines, pa.string()) if marks is not None else pa.array(map(_keys, lines), pa.list_(pa.int64()))
+                last = pa.array(lines, pa.string()) if marks is not None else pa.array([_keys(x) if len(x) >= min_chars else [] for x in lines], pa.list_(pa.int64()))
                 columns = [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(ids, pa.binary()), last]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "number", "line", "keys" if marks is None else "text"])
 
@@ -153,7 +156,7 @@ def _near_lines(texts: DataFrame, distinct: DataFrame, min_chars: int) -> DataFr
     # A key is of use when two different lines hold it; only two numbers are shuffled per key and task.
     number = distinct.select(_number().alias("line"), F.explode("keys").alias("key"))
     shared = cut_lineage(number.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("key"))
-    keyed = distinct.select("line", "keys").mapInArrow(_marked_keys(_bitmap(shared)), "line binary, block int, key long")
+    keyed = distinct.select("line", "keys").where(F.size("keys") > 0).mapInArrow(_marked_keys(_bitmap(shared)), "line binary, block int, key long")
     wanted = cut_lineage(keyed.join(shared, "key").groupBy("line").agg(F.collect_set("block").alias("blocks")))
     wanted_lines = texts.mapInArrow(_list_lines(min_chars, _bitmap(wanted.select(_number()))), "doc_id long, number int, line binary, text string")
     # Of equal lines the first place counts, so copies merge before they are shuffled.
@@ -179,7 +182,8 @@ def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A line counts without the white space around it. It goes when an earlier
     line of the input (smaller document id, then smaller line number, from 0)
     is equal or one inserted, deleted or changed character away, whether or
-    not that line stays itself. Rows with a null id take no part; rows that
+    not that line stays itself. Lines under ``min_chars`` are only compared for
+    equality; empty lines stay. Rows with a null id take no part; rows that
     repeat an id count as one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")

@@ -202,10 +202,10 @@ def test_line_dedup_equals_a_comparison_of_all_lines(spark):
         kept = []
         for line in (text or "").split("\n"):
             plain = line.strip()
-            if len(plain) < line_dedup.MIN_CHARS or not any(_one_edit(plain, x) for x in seen):
+            long = lambda x: len(x) >= line_dedup.MIN_CHARS
+            if not plain or not any(plain == x or long(plain) and long(x) and _one_edit(plain, x) for x in seen):
                 kept.append(line)
-            if len(plain) >= line_dedup.MIN_CHARS:
-                seen.append(plain)
+            seen.append(plain)
         expected[i] = None if text is None else "\n".join(kept)
     docs = spark.createDataFrame([(i, t, i) for i, t in rows], "doc_id long, text string, number int").repartition(4)
     found = line_dedup.drop_repeated_lines(docs)
@@ -213,6 +213,11 @@ def test_line_dedup_equals_a_comparison_of_all_lines(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
 
 
+def test_short_lines_go_when_they_are_equal(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\nOne"), (2, "Two\n\n Read more \nRead mare\nTwo")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: "Read more\n\nOne", 2: "Two\n\nRead mare"}
+
+
 def _cosine(a, b) -> float:
     size = max(len(a), len(b))
     a, b = ([*x, *[0.0] * (size - len(x))] for x in (a, b))
