@@ -2,16 +2,16 @@
 
 A byte goes when some ``length`` bytes around it also start earlier, that is,
 when the longest previous factor of that position is ``length`` or more.
-Suffixes are only ordered where this can be the case:
+Windows are only compared where this can be the case:
 
 1. Every window of ``length`` bytes has an anchor, its short run of smallest
    hash. Neighbouring windows with the same anchor form a cell. Equal windows
    have equal anchors, so a cell whose anchor is unique holds no repeat, and a
    cell equal to an earlier one holds nothing else.
 2. The cells left share an anchor but differ, as at the two ends of a repeated
-   passage. Their suffixes are put in order, ties by position; the previous
-   smaller position is then the neighbour, and their common prefix is the
-   longest previous factor.
+   passage. Their windows are put in order, ties by position; a window equal to
+   the one before it occurred earlier. Whether a longest previous factor
+   reaches ``length`` is all that counts, so no longer prefix is compared.
 """
 
 from __future__ import annotations
