@@ -114,13 +114,15 @@ def holdings_seed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_reset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write empty holdings and history tables of the stored schemas to a new folder, read holdings back."""
+    """Write empty holdings and history tables of the stored schemas to a new folder, read holdings back.
+
+    Only the schemas of the stored tables are read, no row.
+    """
+    schemas = {name: tables.stored_schema(spark, base_dir, name) for name in ("holdings", "transfer_history")}
     root = tables.new_run_dir(spark, "reset")
-    hold_path = tables.table_path(root, "holdings")
-    hist_path = tables.table_path(root, "transfer_history")
-    tables.reset_table(spark, hold_path, S.HOLDINGS_RAW)
-    tables.reset_table(spark, hist_path, S.HISTORY)
-    return holdings.positions(tables.read_table(spark, hold_path, S.HOLDINGS_RAW, "holdings"))
+    for name, schema in schemas.items():
+        tables.reset_table(spark, tables.table_path(root, name), schema)
+    return holdings.positions(tables.read_holdings(spark, root))
 
 
 # --------------------------------------------------------------------------

@@ -60,6 +60,13 @@ def table_scan(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(base_dir, name), S.TABLES[name], name)
 
 
+def stored_schema(spark: SparkSession, base_dir: str, name: str) -> T.StructType:
+    """All columns that ledger table ``name`` is stored with, checked against the declared ones."""
+    stored = spark.read.parquet(table_path(base_dir, name)).schema
+    check_schema(stored, S.TABLES[name], name)
+    return stored
+
+
 def read_holdings(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_scan(spark, base_dir, "holdings")
 

@@ -77,3 +77,16 @@ def test_reset_and_seeded_tables_can_be_scanned(spark, small, monkeypatch):
     seeded = jobs.holdings_seed(spark, small).count()
     assert [tables.table_scan(spark, path, "holdings").count() for path in written] == [0, seeded]
     assert tables.table_scan(spark, written[0], "transfer_history").count() == 0
+
+
+def test_reset_takes_the_columns_of_the_stored_tables(spark, small, tmp_path, monkeypatch):
+    base, out = str(tmp_path / "stored"), str(tmp_path / "reset")
+    monkeypatch.setattr(tables, "new_run_dir", lambda *a: out)
+    tables.read_holdings(spark, small).selectExpr("*", "'a' as note").write.parquet(tables.table_path(base, "holdings"))
+    history = tables.table_path(base, "transfer_history")
+    tables.read_history(spark, small).write.parquet(history)
+    assert jobs.table_reset(spark, base).count() == 0
+    assert spark.read.parquet(tables.table_path(out, "holdings")).columns == [*S.HOLDINGS_RAW.names, "note"]
+    tables.read_history(spark, small).drop("command_id").write.mode("overwrite").parquet(history)
+    with pytest.raises(tables.SchemaMismatch):
+        jobs.table_reset(spark, base)
