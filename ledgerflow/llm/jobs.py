@@ -7,13 +7,17 @@ that the environment variable TOKENIZER_DIR names, and travel with the job.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontamination, embedding_links, line_dedup, pseudonyms, repeats, shards, simhash, token_store, toxicity
+from ledgerflow.llm import (
+    bpe, centroids, decontamination, embedding_links, inner_products, line_dedup, pseudonyms, repeats, shards, simhash,
+    source_divergence, token_store, toxicity,
+)
 from ledgerflow.llm.common import read_table
 from ledgerflow.sources import new_run_dir
 
@@ -113,3 +117,30 @@ def document_shards(spark: SparkSession, base_dir: str, shard_count: int = 256)
     """The training shard of every document, placed by its id."""
     names = [f"shard-{k:05d}" for k in range(shard_count)]
     return shards.assign_shards(read_table(spark, base_dir, "documents").select("doc_id"), names, ["doc_id"])
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding, its squared distance to the centroid, and how tight the clusters are."""
+    found = centroids.cluster_vectors(read_table(spark, base_dir, "embeddings"))
+    digest = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    # One row per cluster, so these few go through the caller.
+    sums = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()
+    inertia = sum(r["s"] for r in sums)
+    clusters = spark.createDataFrame(
+        [(r["cluster"], r["s"], inertia, digest[r["cluster"]]) for r in sums],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def source_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in vocabulary, and the terms that mark each source."""
+    return source_divergence.source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def closest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five embeddings of highest inner product with every fiftieth one."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return inner_products.top_matches(vectors.where("vec_id % 50 = 0"), vectors)
