@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
+from ledgerflow.functions import strip_control
+from ledgerflow.sources import cut_lineage
 
 
 def _latest_version(raw: DataFrame) -> DataFrame:
@@ -63,6 +65,56 @@ def holdings_as_of(raw: DataFrame, as_of: dt.datetime | str = "2026-01-01 00:00:
     )
 
 
+def in_slices(rows: DataFrame, *order) -> DataFrame:
+    """``rows`` with a ``slice`` number: slices are of about equal size and follow the given order.
+
+    For ranks and running sums over groups of any size: worked out within each
+    slice, then offset by what the earlier slices of the group hold.
+    """
+    return cut_lineage(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
+def dividend_distribution(positions: DataFrame, dividend: int = 10_000_000_000) -> DataFrame:
+    """Split ``dividend`` cents per security among its positive positions, to the last cent.
+
+    Each gets its share rounded down; the cents left over go one each to those
+    that lost the largest fraction, equal ones by holder name. The ranks are
+    put together from slices, so a security of very many holders is spread
+    over all tasks.
+    """
+    held = positions.select(*S.KEY, "quantity").where("quantity > 0")
+    totals = held.groupBy("security").agg(F.sum(F.col("quantity").cast("decimal(19,0)")).cast("decimal(38,0)").alias("total"))
+    due = F.lit(dividend).cast("decimal(19,0)") * F.col("quantity").cast("decimal(19,0)")
+    shares = held.join(totals, "security").select(
+        *S.KEY, "quantity", F.call_function("div", due, F.col("total")).alias("whole"), (due % F.col("total")).alias("lost")
+    )
+    order = [F.desc("lost"), F.asc("holder")]
+    placed = in_slices(shares, "security", *order)
+    slices = placed.groupBy("security", "slice").agg(F.count(F.lit(1)).alias("n"), F.sum("whole").alias("paid"))
+    every = Window.partitionBy("security")
+    slices = slices.select(
+        "security", "slice",
+        (F.lit(dividend) - F.sum("paid").over(every)).alias("left"),
+        (F.sum("n").over(every.orderBy("slice")) - F.col("n")).alias("ahead"),
+    )
+    rank = F.col("ahead") + F.row_number().over(Window.partitionBy("security", "slice").orderBy(*order))
+    extra = F.when(rank <= F.col("left"), 1).otherwise(0)
+    return placed.join(slices, ["security", "slice"]).select(*S.KEY, "quantity", (F.col("whole") + extra).cast("long").alias("payment"))
+
+
+def padded_holders_merge(current: DataFrame) -> DataFrame:
+    """Merge the positions of holders whose names differ only in white space or control characters at the edges.
+
+    ``quantity`` is null if all of them are; ``spellings`` counts them and
+    ``written_at`` is the latest of their write times.
+    """
+    return current.groupBy("security", strip_control(F.col("holder")).alias("holder")).agg(
+        F.sum("quantity").cast("long").alias("quantity"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.max("written_at").alias("written_at"),
+    )
+
+
 def security_totals(current: DataFrame) -> DataFrame:
     """Positions, null/zero/negative counts and total shares per security."""
     q = F.col("quantity")
@@ -244,3 +296,23 @@ ph AS (SELECT holder, count(*) AS holder_positions,
               bool_and(coalesce(quantity = 0, false)) AS holder_all_zero FROM cur GROUP BY holder)
 SELECT c.security, c.holder, ph.holder_positions, ph.holder_all_zero
 FROM cur c JOIN ph ON c.holder = ph.holder WHERE c.quantity = 0"""
+
+DIVIDEND_DISTRIBUTION_SQL = """
+WITH v AS (
+  SELECT security, holder, quantity, row_number() OVER (PARTITION BY security, holder
+         ORDER BY written_at DESC, quantity DESC NULLS LAST) AS rn
+  FROM holdings WHERE written_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+h AS (SELECT security, holder, CAST(quantity AS HUGEINT) AS q,
+             sum(CAST(quantity AS HUGEINT)) OVER (PARTITION BY security) AS total
+      FROM v WHERE rn = 1 AND quantity > 0),
+s AS (SELECT *, 10000000000 * q // total AS whole, 10000000000 * q % total AS lost FROM h),
+r AS (SELECT *, row_number() OVER (PARTITION BY security ORDER BY lost DESC, holder) AS place,
+             10000000000 - sum(whole) OVER (PARTITION BY security) AS left_over FROM s)
+SELECT security, holder, CAST(q AS BIGINT) AS quantity,
+       CAST(whole + CASE WHEN place <= left_over THEN 1 ELSE 0 END AS BIGINT) AS payment
+FROM r"""
+
+PADDED_HOLDERS_MERGE_SQL = f"""WITH {CURRENT_HOLDINGS_CTE}
+SELECT security, regexp_replace(holder, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS holder,
+       CAST(sum(quantity) AS BIGINT) AS quantity, count(*) AS spellings
+FROM cur GROUP BY ALL"""

@@ -11,10 +11,10 @@ from ledgerflow.functions import parse_pct, strip_control
 RAW_COLUMNS = [f.name for f in S.REQUESTS_RAW.fields]
 
 
-def _version_order() -> list:
-    """Latest received copy first; then the smallest text, by code point, null last."""
+def _version_order(first: bool = False) -> list:
+    """Latest (or first) received copy first; then the smallest text, by code point, null last."""
     return [
-        F.col("received_at").desc(),
+        F.col("received_at").asc() if first else F.col("received_at").desc(),
         F.col("pct_text").asc_nulls_last(),
         F.col("sender").asc_nulls_last(),
         F.col("receiver").asc_nulls_last(),
@@ -23,13 +23,16 @@ def _version_order() -> list:
     ]
 
 
-def request_dedupe(raw: DataFrame) -> DataFrame:
+def request_dedupe(raw: DataFrame, first: bool = False) -> DataFrame:
     """One row per (command_id, seq): the latest received copy, plus the number of copies.
 
+    With ``first`` the copy received first is kept, as the log stood before
+    any correction reached it.
+
     A single shuffle on the leg key; the window keeps the first row per key
     and counts the key's rows in the same pass.
     """
-    w = Window.partitionBy(*S.LEG_KEY).orderBy(*_version_order())
+    w = Window.partitionBy(*S.LEG_KEY).orderBy(*_version_order(first))
     wall = Window.partitionBy(*S.LEG_KEY)
     return (
         raw.select(*RAW_COLUMNS)
@@ -40,6 +43,18 @@ def request_dedupe(raw: DataFrame) -> DataFrame:
     )
 
 
+def by_quarter(raw: DataFrame) -> DataFrame:
+    """The log rows that count when it is settled quarter by quarter, with ``period_start``.
+
+    A leg belongs to the UTC quarter that first received it. Copies received
+    in later quarters come too late and are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    rows = raw.withColumn("period_start", F.trunc(day, "quarter"))
+    earliest = F.min("period_start").over(Window.partitionBy(*S.LEG_KEY))
+    return rows.withColumn("_first", earliest).where("period_start = _first").drop("_first")
+
+
 def type_legs(deduped: DataFrame) -> DataFrame:
     """Type raw legs: exact mode, batch names stripped, percentage parsed, malformed flag.
 

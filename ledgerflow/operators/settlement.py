@@ -21,9 +21,9 @@ set-based plan possible:
   sender's accepted legs in command order, separately per position.
   Truncation makes the steps non-associative, so each position's fold is
   sequential: the data is hash-partitioned by (sender, security), sorted,
-  and streamed through ``mapInPandas`` one position at a time, so a sender
-  with a huge number of legs is spread over its positions and needs no more
-  memory than one with a few.
+  and streamed through ``mapInArrow``, which applies the n-th leg of many
+  positions at once. A sender with a huge number of legs is spread over its
+  positions and needs no more memory than one with a few.
 * Dual names occur only inside one batch and start from their opening
   positions; their credits are resolved in rounds over the batch chains
   (``chain_credits``), a running sum per (command, name, security).
@@ -35,8 +35,11 @@ The opening snapshot must be consistent: ``current`` the reduced positions,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +48,9 @@ from ledgerflow import schema as S
 from ledgerflow.functions import batch_debit, pct_amount
 from ledgerflow.functions.tasks import ship_by_value
 from ledgerflow.operators.validation import (
+    LEG_COLUMNS,
     holder_roles,
+    read_names,
     static_reason,
     verdict,
     with_name_facts,
@@ -54,6 +59,8 @@ from ledgerflow.sources import cut_lineage, upsert_positions
 
 # Fold step kinds.
 _SINGLE, _CODED_BATCH, _STRICT_BATCH = 0, 1, 2
+# Below this many positions at once, arrays cost more than a plain loop.
+_FEW = 16
 
 
 @dataclass
@@ -65,6 +72,7 @@ class Settlement:
     accepted: the legs applied, in the history's columns.
     history: the history afterwards (old rows plus ``accepted``).
     rejected: refused legs with reject_reason.
+    verdicts: every leg with its reject_reason, null if it was applied.
     movements: one row per (accepted leg, security): the sender's quantity
         the amount was computed on (base) and the shares credited.
     rounds: how many acceptance rounds the fixpoint needed.
@@ -75,6 +83,7 @@ class Settlement:
     accepted: DataFrame
     history: DataFrame
     rejected: DataFrame
+    verdicts: DataFrame
     movements: DataFrame
     rounds: int
 
@@ -247,7 +256,7 @@ def accept(legs: DataFrame, current: DataFrame, history: DataFrame,
     """
     spark = legs.sparkSession
     no_firsts = spark.createDataFrame([], "name string, fr long, fs long")
-    prepared = cut_lineage(_prepare(legs, current, history, policy))
+    prepared = cut_lineage(_prepare(read_names(legs, policy), current, history, policy))
     cand = cut_lineage(_mark_dependent(_possible(prepared)))
 
     free = _judge(cand.where(~F.col("dependent")), no_firsts, policy)
@@ -304,103 +313,137 @@ def _trunc_pct(q: int, p: int) -> int:
     return x // 100 if x >= 0 else -((-x) // 100)
 
 
-def _coded_debit(q: int, total: int) -> int:
-    """``trunc(q - (total / 100) * q)`` in IEEE doubles, as the coded batch does."""
-    c = float(q)
-    return int(c - (total / 100.0) * c)
+def _size(values: np.ndarray) -> int:
+    """The largest absolute value, as an exact integer."""
+    return max(int(values.max(initial=0)), -int(values.min(initial=0)))
+
+
+def _credits(base: np.ndarray, pct: np.ndarray) -> np.ndarray:
+    """``trunc(base * pct / 100)`` of every row; products beyond 64 bits are taken one by one."""
+    if _size(base) * _size(pct) < 2**63:
+        product = base * pct
+        return np.sign(product) * (np.abs(product) // 100)
+    return np.array([_trunc_pct(b, p) for b, p in zip(base.tolist(), pct.tolist())], np.int64)
 
 
-def fold_sender_legs(batches):
-    """Stream one partition sorted by (sender, security, rk, command_id, seq) and fold each position.
+def _minus(quantity: np.ndarray, spent: np.ndarray) -> np.ndarray:
+    if _size(quantity) + _size(spent) >= 2**63:
+        raise OverflowError("a position no longer fits in 64 bits")
+    return quantity - spent
 
-    For every (sender, security) the partition holds its opening quantity
-    (rk 0) followed by the sender's accepted legs (rk 1) in command order.
-    Emits one credit row per leg and one final row per position. Each
-    position's chain is folded on its own with exact integers; only the
-    current position and the current command's legs are held in memory.
+
+def _coded_debit(quantity: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """``trunc(q - (total / 100) * q)`` in IEEE doubles, as the coded batch does."""
+    c = quantity.astype(np.float64)
+    left = np.trunc(c - (total / 100.0) * c)
+    if np.abs(left).max(initial=0) >= 2.0**63:
+        raise OverflowError("a position no longer fits in 64 bits")
+    return left.astype(np.int64)
+
+
+def _fold_chain(command: list[int], pct: list[int], kind: list[int], begun: bool, quantity: int, start: int, total: int,
+                spent: int) -> tuple[list[int], list[int], int]:
+    """Bases, credits and final quantity of one position; ``begun`` if the first leg continues a command."""
+    bases, credits = [], []
+    for k, (number, share, how) in enumerate(zip(command, pct, kind)):
+        if not (begun if k == 0 else number == command[k - 1]):
+            start, total, spent = quantity, 0, 0
+        bases.append(quantity if how == _SINGLE else start)
+        credits.append(_trunc_pct(bases[-1], share))
+        total, spent = total + share, spent + credits[-1]
+        if how == _SINGLE:
+            quantity -= credits[-1]
+        elif k + 1 == len(command) or command[k + 1] != number:
+            quantity = start - spent if how == _STRICT_BATCH else int(float(start) - (total / 100.0) * float(start))
+    return bases, credits, quantity
+
+
+def _fold_positions(first: np.ndarray, count: np.ndarray, quantity: np.ndarray, command: np.ndarray, pct: np.ndarray,
+                    kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Apply the legs of many positions, the n-th leg of all of them at once.
+
+    Position p has ``count[p]`` legs from row ``first[p]`` on, in command
+    order. Returns the base and the credit of every row, and changes
+    ``quantity`` from each position's opening to its final one. Where only a
+    few positions have further legs, their chains are followed one by one.
     """
-    import pandas as pd
-
-    cols = [f.name for f in _FOLD_OUT.fields]
-    out = {c: [] for c in cols}
-    state = {"key": None, "q": 0, "cmd": None, "legs": []}
-
-    def emit(kind, cmd, seq, receiver, base, credit, qty):
-        sender, security = state["key"]
-        out["out_kind"].append(kind)
-        out["command_id"].append(cmd)
-        out["seq"].append(seq)
-        out["sender"].append(sender)
-        out["receiver"].append(receiver)
-        out["security"].append(security)
-        out["base"].append(base)
-        out["credit"].append(credit)
-        out["quantity"].append(qty)
-
-    def flush_command():
-        legs = state["legs"]
-        if not legs:
-            return
-        q = state["q"]
-        start = q
-        kind = legs[0][4]
-        total = 0
-        spent = 0
-        for cmd, seq, receiver, pct, k in legs:
-            base = q if k == _SINGLE else start
-            credit = _trunc_pct(base, pct)
-            emit(0, cmd, seq, receiver, base, credit, 0)
-            if k == _SINGLE:
-                q -= credit
-            else:
-                total += pct
-                spent += credit
-        if kind == _CODED_BATCH:
-            q = _coded_debit(start, total)
-        elif kind == _STRICT_BATCH:
-            q = start - spent
-        state["q"] = q
-        state["legs"] = []
-
-    def flush_position():
-        flush_command()
-        if state["key"] is not None:
-            emit(1, 0, 0, "", 0, 0, state["q"])
-        state.update(key=None, q=0, cmd=None, legs=[])
-
-    def take():
-        nonlocal out
-        frame = pd.DataFrame(out, columns=cols)
-        out = {c: [] for c in cols}
-        return frame
-
-    for pdf in batches:
-        senders = pdf["sender"].tolist()
-        secs = pdf["security"].tolist()
-        rks = pdf["rk"].tolist()
-        cmds = pdf["command_id"].tolist()
-        seqs = pdf["seq"].tolist()
-        qtys = pdf["quantity"].tolist()
-        receivers = pdf["receiver"].tolist()
-        pcts = pdf["pct"].tolist()
-        kinds = pdf["kind"].tolist()
-        for i in range(len(senders)):
-            key = (senders[i], secs[i])
-            if key != state["key"]:
-                flush_position()
-                state["key"] = key
-            if rks[i] == 0:
-                state["q"] = int(qtys[i])
-            else:
-                if cmds[i] != state["cmd"]:
-                    flush_command()
-                    state["cmd"] = cmds[i]
-                state["legs"].append((int(cmds[i]), int(seqs[i]), receivers[i], int(pcts[i]), int(kinds[i])))
-        if len(out["sender"]) >= 50000:
-            yield take()
-    flush_position()
-    if out["sender"]:
-        yield take()
+    base, credit = np.zeros(len(command), np.int64), np.zeros(len(command), np.int64)
+    longest = np.argsort(-count, kind="stable")
+    falling = -count[longest]
+    # Of the command that each position is in: opening quantity, total percentage and shares given.
+    start, total, spent = quantity.copy(), np.zeros(len(count), np.int64), np.zeros(len(count), np.int64)
+    for step in range(int(count.max(initial=0))):
+        p = longest[: np.searchsorted(falling, -step, side="left")]
+        if len(p) < _FEW:
+            for one in p.tolist():
+                rows = slice(int(first[one]) + step, int(first[one] + count[one]))
+                state = quantity[one], start[one], total[one], spent[one]
+                begun = step > 0 and command[rows.start] == command[rows.start - 1]
+                base[rows], credit[rows], quantity[one] = _fold_chain(
+                    command[rows].tolist(), pct[rows].tolist(), kind[rows].tolist(), begun, *map(int, state)
+                )
+            break
+        row = first[p] + step
+        opens = (command[row] != command[row - 1]) | (step == 0)
+        start[p] = np.where(opens, quantity[p], start[p])
+        total[p] = np.where(opens, 0, total[p]) + pct[row]
+        single = kind[row] == _SINGLE
+        base[row] = np.where(single, quantity[p], start[p])
+        credit[row] = _credits(base[row], pct[row])
+        spent[p] = np.where(opens, 0, spent[p]) + credit[row]
+        last = step + 1 == count[p]
+        closes = last | (command[np.where(last, row, row + 1)] != command[row])
+        coded, strict = closes & (kind[row] == _CODED_BATCH), closes & (kind[row] == _STRICT_BATCH)
+        quantity[p[single]] = _minus(quantity[p[single]], credit[row[single]])
+        quantity[p[coded]] = _coded_debit(start[p[coded]], total[p[coded]])
+        quantity[p[strict]] = _minus(start[p[strict]], spent[p[strict]])
+    return base, credit
+
+
+def fold_sender_legs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold the positions of one partition, sorted by (sender, security, rk, command_id, seq).
+
+    Every position comes as its opening quantity (rk 0) followed by its
+    sender's accepted legs (rk 1) in command order. Emits one credit row per
+    leg and one final row per position. A position that goes on in the next
+    batch is carried over as an opening row of its quantity so far, together
+    with the legs of its last command, so no more than those are held.
+    """
+    names = [f.name for f in _FOLD_OUT.fields]
+
+    def fold(rows: pa.Table, more: bool) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        opening = np.flatnonzero(rows["rk"].to_numpy() == 0)
+        quantity = rows["quantity"].to_numpy()[opening].copy()
+        count = np.diff(np.r_[opening, rows.num_rows]) - 1
+        base, credit = _fold_positions(opening + 1, count, quantity, *(rows[c].to_numpy().astype(np.int64) for c in ("command_id", "pct", "kind")))
+        legs = np.delete(np.arange(rows.num_rows), opening)
+        ends = opening[:-1] if more else opening
+        at, final = np.r_[legs, ends], np.r_[np.zeros(len(legs), bool), np.ones(len(ends), bool)]
+        taken = rows.take(pa.array(at))
+        value = {
+            "out_kind": pa.array(final.astype(np.int32)),
+            "base": pa.array(base[at]),
+            "credit": pa.array(credit[at]),
+            "quantity": pa.array(np.r_[np.zeros(len(legs), np.int64), quantity[: len(ends)]]),
+        }
+        return pa.table({n: value.get(n, taken[n] if n in taken.column_names else None) for n in names}), opening, quantity
+
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        key = np.stack([rows["rk"].to_numpy().astype(np.int64), rows["command_id"].to_numpy()])
+        # The last command of the last position may go on in the next batch.
+        cut = rows.num_rows if key[0, -1] == 0 else int(np.flatnonzero((key != key[:, -1:]).any(axis=0))[-1]) + 1
+        out, opening, quantity = fold(rows.slice(0, cut), more=True)
+        yield from out.to_batches()
+        begun = rows.slice(int(opening[-1]), 1)
+        begun = begun.set_column(begun.column_names.index("quantity"), begun.schema.field("quantity"), pa.array(quantity[-1:]))
+        held = pa.concat_tables([begun, rows.slice(cut)])
+    if held is not None:
+        yield from fold(held, more=False)[0].to_batches()
 
 
 def sender_fold(legs: DataFrame, start: DataFrame) -> DataFrame:
@@ -446,7 +489,7 @@ def sender_fold(legs: DataFrame, start: DataFrame) -> DataFrame:
         .repartition("sender", "security")
         .sortWithinPartitions("sender", "security", "rk", "command_id", "seq")
     )
-    return stream.mapInPandas(fold_sender_legs, _FOLD_OUT)
+    return stream.mapInArrow(fold_sender_legs, _FOLD_OUT)
 
 
 # --------------------------------------------------------------------------
@@ -464,8 +507,10 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
 
     base(k, X) = start(sender_k, X) + credits in X of legs j < k in the
     command whose receiver is k's sender; a leg covers the securities its
-    sender holds at that point. Legs with no earlier receipt to their sender
-    are computed once from ``start``. The others iterate: the sum over
+    sender holds at that point. Legs with a true ``spends`` (optional) debit
+    their sender at once, as single transfers do, so later bases of that
+    sender are smaller by their credits. Legs with no earlier movement of
+    their sender are computed once from ``start``. The others iterate: the sum over
     earlier receipts is a running sum over (command, name, security)
     ordered by seq, so no pairs of legs are ever formed, and rounds repeat
     until no credit changes (at most the longest chain plus one).
@@ -473,15 +518,23 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
     Returns (rows command_id, seq, security, sender, receiver, base, credit; rounds).
     """
     spark = legs.sparkSession
-    legs = legs.select("command_id", "seq", "sender", "receiver", "pct")
+    spends = F.col("spends") if "spends" in legs.columns else F.lit(False).alias("spends")
+    legs = legs.select("command_id", "seq", "sender", "receiver", "pct", spends)
     if fixed is None:
         fixed = spark.createDataFrame([], "command_id long, seq int, receiver string, security string, credit long")
     fixed = fixed.select("command_id", "seq", "receiver", "security", "credit")
 
+    def movements(rows: DataFrame) -> DataFrame:
+        """What resolved legs add to their receivers and, if they spend, take from their senders."""
+        taken = rows.where("spends").select("command_id", "seq", F.col("sender").alias("receiver"), "security", (-F.col("credit")).alias("credit"))
+        return rows.select("command_id", "seq", "receiver", "security", "credit").unionByName(taken)
+
     # A leg is chained when some earlier leg of its command (resolved here or
-    # fixed) names its sender as receiver.
+    # fixed) names its sender as receiver, or has already debited it.
     receipts_at = legs.select("command_id", F.col("receiver").alias("_n"), "seq").unionByName(
         fixed.select("command_id", F.col("receiver").alias("_n"), "seq")
+    ).unionByName(
+        legs.where("spends").select("command_id", F.col("sender").alias("_n"), "seq")
     ).groupBy("command_id", "_n").agg(F.min("seq").alias("_first_in"))
     legs = cut_lineage(
         legs.join(receipts_at, (legs["command_id"] == receipts_at["command_id"]) & (legs["sender"] == receipts_at["_n"]), "left")
@@ -491,28 +544,28 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
     opening = legs.join(st, legs["sender"] == st["_h"], "inner").drop("_h")
     first = cut_lineage(
         opening.where(~F.col("chained")).select(
-            "command_id", "seq", "security", "sender", "receiver",
+            "command_id", "seq", "security", "sender", "receiver", "spends",
             F.coalesce(F.col("q0"), F.lit(0).cast("long")).alias("base"),
             pct_amount(F.col("q0"), F.col("pct")).alias("credit"),
         )
     )
     chained = legs.where(F.col("chained")).drop("chained")
     if chained.limit(1).count() == 0:
-        return first, 1
+        return first.drop("spends"), 1
 
     chained_open = cut_lineage(
         opening.where(F.col("chained")).select(
-            "command_id", "seq", "sender", "receiver", "pct", "security", "q0", F.lit(True).alias("held")
+            "command_id", "seq", "sender", "receiver", "pct", "spends", "security", "q0", F.lit(True).alias("held")
         )
     )
     # Receipts that can reach a chained leg: to its sender, in its command.
     senders = chained.select("command_id", F.col("sender").alias("receiver")).distinct()
     known = cut_lineage(
-        fixed.unionByName(first.select("command_id", "seq", "receiver", "security", "credit"))
+        fixed.unionByName(movements(first))
         .join(senders, ["command_id", "receiver"], "left_semi")
     )
     cur = chained_open.select(
-        "command_id", "seq", "security", "sender", "receiver",
+        "command_id", "seq", "security", "sender", "receiver", "spends",
         F.coalesce(F.col("q0"), F.lit(0).cast("long")).alias("base"),
         pct_amount(F.col("q0"), F.col("pct")).alias("credit"),
     )
@@ -525,30 +578,30 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
     while True:
         rounds += 1
         receipts = known.unionByName(
-            cur.select("command_id", "seq", "receiver", "security", "credit")
+            movements(cur)
             .join(senders, ["command_id", "receiver"], "left_semi")
         )
         # Candidate (leg, security) rows: opening securities plus any security
         # received by the sender in the command; later receipts drop out below.
         received_secs = receipts.select("command_id", F.col("receiver").alias("sender"), "security").distinct()
         via_receipts = chained.join(received_secs, ["command_id", "sender"]).select(
-            "command_id", "seq", "sender", "receiver", "pct", "security",
+            "command_id", "seq", "sender", "receiver", "pct", "spends", "security",
             F.lit(None).cast("long").alias("q0"), F.lit(False).alias("held"),
         )
         cand = (
             chained_open.unionByName(via_receipts)
-            .groupBy("command_id", "seq", "sender", "receiver", "pct", "security")
+            .groupBy("command_id", "seq", "sender", "receiver", "pct", "spends", "security")
             .agg(F.max("q0").alias("q0"), F.max("held").alias("held"))
         )
         ev = cand.select(
             "command_id", F.col("sender").alias("name"), "security", "seq",
             F.lit(None).cast("long").alias("credit"), F.lit(True).alias("is_leg"),
-            "receiver", "pct", "q0", "held",
+            "receiver", "pct", "spends", "q0", "held",
         ).unionByName(
             receipts.select(
                 "command_id", F.col("receiver").alias("name"), "security", "seq", "credit",
                 F.lit(False).alias("is_leg"), F.lit(None).cast("string").alias("receiver"),
-                F.lit(None).cast("int").alias("pct"), F.lit(None).cast("long").alias("q0"),
+                F.lit(None).cast("int").alias("pct"), F.lit(False).alias("spends"), F.lit(None).cast("long").alias("q0"),
                 F.lit(False).alias("held"),
             )
         )
@@ -560,7 +613,7 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
         base = F.coalesce(F.col("q0"), F.lit(0).cast("long")) + F.coalesce(F.col("_in"), F.lit(0).cast("long"))
         new = cut_lineage(
             looked.select(
-                "command_id", "seq", "security", F.col("name").alias("sender"), "receiver",
+                "command_id", "seq", "security", F.col("name").alias("sender"), "receiver", "spends",
                 base.alias("base"), pct_amount(base, F.col("pct")).alias("credit"),
             )
         )
@@ -575,7 +628,7 @@ def chain_credits(legs: DataFrame, start: DataFrame, fixed: DataFrame | None = N
         cur = new
         if changed == 0:
             break
-    return first.unionByName(cur), rounds
+    return first.unionByName(cur).drop("spends"), rounds
 
 
 # --------------------------------------------------------------------------
@@ -597,12 +650,9 @@ def settle(legs: DataFrame, current: DataFrame, history: DataFrame,
     pos = current.select(*S.KEY, "quantity")
     judged, firsts, rounds = accept(legs, pos, history, policy)
     judged = cut_lineage(judged)
-    accepted = judged.where(F.col("reason").isNull()).select(
-        "command_id", "seq", "mode", "sender", "receiver", "pct"
-    )
-    rejected = judged.where(F.col("reason").isNotNull()).select(
-        "command_id", "seq", "mode", "sender", "receiver", "pct", F.col("reason").alias("reject_reason")
-    )
+    verdicts = judged.select(*LEG_COLUMNS, F.col("reason").alias("reject_reason"))
+    accepted = verdicts.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    rejected = verdicts.where(F.col("reject_reason").isNotNull())
 
     # Names that both send and receive: only ever inside one batch command.
     dual = firsts.where(F.col("fr").isNotNull() & F.col("fs").isNotNull()).select(F.col("name").alias("_d"))
@@ -626,7 +676,7 @@ def settle(legs: DataFrame, current: DataFrame, history: DataFrame,
     )
 
     dual_start = pos.join(dual, pos["holder"] == dual["_d"], "left_semi")
-    dual_credits, _ = chain_credits(dual_legs, dual_start, pure_credits)
+    dual_credits, _ = chain_credits(dual_legs.withColumn("spends", F.col("kind") == _SINGLE), dual_start, pure_credits)
     credits = pure_credits.unionByName(dual_credits)
 
     # Receivers that never send: opening + every credit (credits commute).
@@ -675,7 +725,7 @@ def settle(legs: DataFrame, current: DataFrame, history: DataFrame,
     holdings = upsert_positions(pos, changed)
     added = accepted.select("command_id", "seq", "sender", "receiver", "pct")
     new_history = history.select("command_id", "seq", "sender", "receiver", "pct").unionByName(added)
-    return Settlement(holdings, changed, added, new_history, rejected, credits, rounds)
+    return Settlement(holdings, changed, added, new_history, rejected, verdicts, credits, rounds)
 
 
 def batch_chain_credits(verdicts: DataFrame, current: DataFrame) -> DataFrame:

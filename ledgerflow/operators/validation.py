@@ -66,6 +66,13 @@ def with_name_facts(legs: DataFrame, roles: DataFrame) -> DataFrame:
     return out.fillna(False, subset=["s_holds", "s_received", "r_holds", "r_sent"])
 
 
+def read_names(legs: DataFrame, policy: str = S.AS_CODED) -> DataFrame:
+    """``legs`` with the names the rules apply to: without padding in every mode under the strict policy."""
+    if policy != S.STRICT:
+        return legs
+    return legs.withColumns({c: strip_control(F.col(c)) for c in ("sender", "receiver")})
+
+
 def static_reason(policy: str = S.AS_CODED) -> F.Column:
     """Rules that depend on the leg alone: malformed, percentage limits, self transfer."""
     mode = F.col("mode")
@@ -73,11 +80,7 @@ def static_reason(policy: str = S.AS_CODED) -> F.Column:
     malformed = F.col("malformed")
     if policy == S.STRICT:
         # Empty names are unreadable too once the padding is gone.
-        malformed = (
-            malformed
-            | (strip_control(F.col("sender")) == "")
-            | (strip_control(F.col("receiver")) == "")
-        )
+        malformed = malformed | (F.col("sender") == "") | (F.col("receiver") == "")
         over = pct > S.MAX_PCT
         negative = pct < 0
     else:
@@ -111,7 +114,7 @@ def validate_requests(legs: DataFrame, current: DataFrame, history: DataFrame,
     ``legs`` are typed legs (request_ingest). Batch budgets are judged
     separately (``batch_gate``).
     """
-    facts = with_name_facts(legs, holder_roles(current, history))
+    facts = with_name_facts(read_names(legs, policy), holder_roles(current, history))
     reason = verdict(
         static_reason(policy),
         F.col("s_received"), F.col("r_sent"), F.col("s_holds"), F.col("r_holds"),

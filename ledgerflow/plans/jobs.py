@@ -10,13 +10,16 @@ input tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
-from ledgerflow.operators import activity, graph, holdings, positions, requests, risk, settlement, validation
-from ledgerflow.sources import tables
+from ledgerflow.functions import strip_control
+from ledgerflow.operators import activity, graph, holdings, outcomes, positions, requests, risk, settlement, validation
+from ledgerflow.sources import Ledger, PublishedLedger, Storage, tables
 
 # --------------------------------------------------------------------------
 # Shared inputs
@@ -137,6 +140,11 @@ def holdings_as_of(spark, base_dir, as_of: str = "2026-01-01 00:00:00"):
     return holdings.holdings_as_of(tables.read_holdings(spark, base_dir), as_of)
 
 
+def dividend_distribution(spark, base_dir, as_of: str = "2026-01-01 00:00:00", dividend: int = 10_000_000_000):
+    """Each holder's part of ``dividend`` cents per security, by its position on the record date."""
+    return holdings.dividend_distribution(holdings_as_of(spark, base_dir, as_of), dividend)
+
+
 def security_totals(spark, base_dir):
     return holdings.security_totals(_current(spark, base_dir))
 
@@ -328,81 +336,168 @@ def transfer_batch_chained(spark, base_dir):
 # Ordered settlement of the whole log
 
 
-def run_settlement(spark: SparkSession, base_dir: str, modes=S.MODES, policy: str = S.AS_CODED,
-                   skip_applied: bool = False, out_dir: str | None = None,
-                   history_path: str | None = None) -> dict:
-    """Settle the log and write its outputs.
+def _published(spark: SparkSession, base_dir, ledger_dir: str | None, label: str) -> PublishedLedger:
+    return PublishedLedger(spark, ledger_dir or tables.new_run_dir(spark, label), base_dir)
+
+
+def run_settlement(spark: SparkSession, base_dir, modes=S.MODES, policy: str = S.AS_CODED, skip_applied: bool = False,
+                   ledger_dir: str | None = None, run: str | None = None, log: DataFrame | None = None) -> PublishedLedger:
+    """Settle the log and publish the ledger it leaves.
 
-    Writes the new holdings (a new folder, never over the input), the changed
-    positions alone (for sinks that upsert natively), the rejected legs, and
-    appends the accepted legs to ``history_path`` when given (the live
-    history table; existing files are never rewritten). Without it the
-    appended rows go to their own folder next to the other outputs, so the
-    history afterwards is the input history plus that folder.
+    The run opens the ledger that the last run left in ``ledger_dir``, or the
+    tables of ``base_dir`` if there was none, and publishes holdings, history
+    and refused legs there together. Without ``ledger_dir`` a new folder is
+    taken. A run whose name ``run`` is already published changes nothing.
 
     ``modes`` picks the legs to settle; with all modes, legs of unreadable
-    mode are settled as malformed. With ``skip_applied``, commands already
-    present in the history are left out (resuming after a stop). Returns the
-    written paths and the number of acceptance rounds.
+    mode are settled as malformed. With ``skip_applied``, commands in the
+    history and those that an earlier run refused are left out (resuming after
+    a stop). ``log`` replaces the whole stored log by some of its rows.
     """
-    legs = _legs(spark, base_dir)
-    history = _history(spark, base_dir)
+    ledger = _published(spark, base_dir, ledger_dir, "settle")
+    run = run or uuid.uuid4().hex
+    if ledger.find(run) is not None:
+        return ledger
+    opened = ledger.open()
+    raw = tables.read_requests(spark, opened) if log is None else log
+    legs = requests.request_ingest(requests.request_dedupe(raw))
+    history = _history(spark, opened)
     if set(modes) != set(S.MODES):
         legs = legs.where(F.col("mode").isin(*modes))
     if skip_applied:
-        applied = history.where(F.col("command_id").isNotNull()).select("command_id").distinct()
-        legs = legs.join(applied, "command_id", "left_anti")
-    result = settlement.settle(legs, _positions(spark, base_dir), history, policy)
-    root = out_dir or tables.new_run_dir(spark, "settle")
-    paths = {
-        "holdings": tables.table_path(root, "holdings"),
-        "changed": tables.table_path(root, "changed"),
-        "rejected": tables.table_path(root, "rejected"),
-        "history_appended": history_path or tables.table_path(root, "history_appended"),
-    }
-    tables.write_new_version(result.changed, paths["changed"])
-    changed = spark.read.schema(S.HOLDINGS).parquet(paths["changed"])
-    tables.write_new_version(tables.upsert_positions(_positions(spark, base_dir), changed), paths["holdings"])
-    tables.append_rows(result.accepted, paths["history_appended"])
-    tables.write_new_version(result.rejected, paths["rejected"])
-    return {"paths": paths, "rounds": result.rounds}
+        done, refused = history.select("command_id"), ledger.rejected()
+        done = done if refused is None else done.unionByName(refused.select("command_id"))
+        legs = legs.join(done.where(F.col("command_id").isNotNull()).distinct(), "command_id", "left_anti")
+    current = _current(spark, opened)
+    result = settlement.settle(legs, holdings.positions(current), history, policy)
+    ledger.publish(run, current, result.changed, result.accepted, result.rejected)
+    return ledger
 
 
 def _settled_holdings(spark, base_dir, **kw) -> DataFrame:
-    run = run_settlement(spark, base_dir, **kw)
-    return tables.read_table(spark, run["paths"]["holdings"], S.HOLDINGS, "holdings")
+    return holdings.positions(tables.read_holdings(spark, run_settlement(spark, base_dir, **kw).open()))
 
 
-def transfer_to_new(spark, base_dir):
-    return _settled_holdings(spark, base_dir, modes=(S.MODE_NEW,))
+def transfer_to_new(spark, base_dir, ledger_dir: str | None = None):
+    return _settled_holdings(spark, base_dir, modes=(S.MODE_NEW,), ledger_dir=ledger_dir)
 
 
-def transfer_to_existing(spark, base_dir):
-    return _settled_holdings(spark, base_dir, modes=(S.MODE_EXISTING,))
+def transfer_to_existing(spark, base_dir, ledger_dir: str | None = None):
+    return _settled_holdings(spark, base_dir, modes=(S.MODE_EXISTING,), ledger_dir=ledger_dir)
 
 
-def transfer_batch(spark, base_dir):
-    return _settled_holdings(spark, base_dir, modes=(S.MODE_BATCH,))
+def transfer_batch(spark, base_dir, ledger_dir: str | None = None):
+    return _settled_holdings(spark, base_dir, modes=(S.MODE_BATCH,), ledger_dir=ledger_dir)
 
 
-def transfer_batch_strict(spark, base_dir):
-    return _settled_holdings(spark, base_dir, modes=(S.MODE_BATCH,), policy=S.STRICT)
+def transfer_batch_strict(spark, base_dir, ledger_dir: str | None = None):
+    return _settled_holdings(spark, base_dir, modes=(S.MODE_BATCH,), policy=S.STRICT, ledger_dir=ledger_dir)
 
 
-def replay_steps(spark, base_dir):
-    return _settled_holdings(spark, base_dir)
+def replay_steps(spark, base_dir, ledger_dir: str | None = None):
+    return _settled_holdings(spark, base_dir, ledger_dir=ledger_dir)
+
+
+def _settle_log(spark, base_dir, first: bool = False) -> settlement.Settlement:
+    """The ordered settlement of the whole log, not published; with ``first``, of the versions received first."""
+    legs = requests.request_ingest(requests.request_dedupe(tables.read_requests(spark, base_dir), first))
+    return settlement.settle(legs, _positions(spark, base_dir), _history(spark, base_dir))
 
 
 def settlement_movements(spark, base_dir):
     """Every share movement of the ordered whole-log settlement, per accepted leg and security."""
-    result = settlement.settle(_legs(spark, base_dir), _positions(spark, base_dir), _history(spark, base_dir))
-    return result.movements.select("command_id", "seq", "security", "sender", "receiver", "base", "credit")
+    return _settle_log(spark, base_dir).movements.select("command_id", "seq", "security", "sender", "receiver", "base", "credit")
+
+
+def settlement_verdicts(spark, base_dir):
+    """For every leg of the log, why the ordered settlement refused it, or null if it was applied."""
+    judged, _, _ = settlement.accept(_legs(spark, base_dir), _positions(spark, base_dir), _history(spark, base_dir))
+    return judged.select(*validation.LEG_COLUMNS, F.col("reason").alias("reject_reason"))
+
+
+def receiver_credit_totals(spark, base_dir):
+    """Shares that the whole log credits to each receiver, per security."""
+    return outcomes.receiver_credit_totals(_settle_log(spark, base_dir).movements)
+
+
+def sender_remaining_share(spark, base_dir):
+    """Which fraction of its opening positions each sender keeps after the whole log."""
+    result = _settle_log(spark, base_dir)
+    return outcomes.sender_remaining_share(_positions(spark, base_dir), result.holdings, result.accepted)
+
+
+def major_holding_notices(spark, base_dir, threshold: float = 5):
+    """Commands of the log that lift a holder to ``threshold`` percent of a security or take it below."""
+    result, current = _settle_log(spark, base_dir), _positions(spark, base_dir)
+    effects = outcomes.command_effects(current, result.verdicts, result.movements)
+    return outcomes.major_holding_notices(current, effects, threshold)
 
 
-def settle_resume_after_stop(spark, base_dir):
-    """Which commands were applied before a stop; settles only the pending ones."""
-    deduped = _deduped(spark, base_dir)
-    history = _history(spark, base_dir)
+def correction_adjustments(spark, base_dir, ledger_dir: str | None = None):
+    """The entry each position needs if the log was settled before corrections reached it.
+
+    The restated ledger, settled with the corrected legs, is published in
+    ``ledger_dir`` or a new folder.
+    """
+    ledger = run_settlement(spark, base_dir, ledger_dir=ledger_dir, run="restated")
+    booked = _settle_log(spark, base_dir, first=True).changed
+    return outcomes.correction_adjustments(_positions(spark, base_dir), booked, ledger.changed(ledger.find("restated")))
+
+
+def ledger_carry_forward(spark, base_dir, ledger_dir: str | None = None):
+    """Settle the log quarter by quarter, each run opening what the last one published.
+
+    Commands in the opening history are left out. Returns every position that
+    a quarter created or changed, before and after it. Called again with the
+    same ``ledger_dir``, it settles only quarters not yet published.
+    """
+    applied = _history(spark, base_dir).where(F.col("command_id").isNotNull()).select("command_id").distinct()
+    log = tables.cut_lineage(requests.by_quarter(tables.read_requests(spark, base_dir)).join(applied, "command_id", "left_anti"))
+    # A log spans few quarters, whatever its size.
+    quarters = sorted(r["period_start"] for r in log.select("period_start").distinct().collect())
+    ledger = _published(spark, base_dir, ledger_dir, "carry-forward")
+    runs = []
+    for quarter in quarters:
+        rows = log.where(F.col("period_start") == F.lit(quarter))
+        run_settlement(spark, base_dir, ledger_dir=ledger.path, run=f"quarter {quarter}", log=rows)
+        wrote = ledger.changed(ledger.find(f"quarter {quarter}"))
+        differs = ~F.col("existed") | (F.coalesce("opening", F.lit(0)) != F.coalesce("quantity", F.lit(0)))
+        runs.append(wrote.where(differs).select(F.lit(quarter).alias("period_start"), *S.KEY, "opening", F.col("quantity").alias("closing")))
+    if not runs:
+        return spark.createDataFrame([], "period_start date, security string, holder string, opening long, closing long")
+    return reduce(DataFrame.unionByName, runs)
+
+
+def padded_holders_merge(spark, base_dir, ledger_dir: str | None = None):
+    """Merge holders stored with padded names into the trimmed holder, in holdings and history alike.
+
+    The repaired tables are published together in ``ledger_dir`` or a new
+    folder, where settlement can open them.
+    """
+    ledger = _published(spark, base_dir, ledger_dir, "repair")
+    merged = tables.cut_lineage(holdings.padded_holders_merge(_current(spark, ledger.open())))
+    names = {c: strip_control(F.col(c)) for c in ("sender", "receiver")}
+    ledger.replace(f"repair {uuid.uuid4().hex}", merged, _history(spark, ledger.open()).withColumns(names))
+    return merged.drop("written_at")
+
+
+def ledger_convert(spark, base_dir, storage: Storage | None = None):
+    """Write the three ledger tables in another format (default: CSV); the request log as read back from it."""
+    target = Ledger.in_folder(tables.new_run_dir(spark, "convert"), storage or Storage("csv"))
+    for name in S.TABLES:
+        target.storage.write(tables.table_scan(spark, base_dir, name), target.paths[name][0])
+    return tables.read_requests(spark, target)
+
+
+def settle_resume_after_stop(spark, base_dir, ledger_dir: str | None = None):
+    """Which commands were applied before a stop; settles only the pending ones.
+
+    With ``ledger_dir``, the ledger that earlier runs published there is
+    opened, so a second call finds what the first one applied.
+    """
+    opened = _published(spark, base_dir, ledger_dir, "resume").open()
+    deduped = _deduped(spark, opened)
+    history = _history(spark, opened)
     legs = deduped.groupBy("command_id").agg(F.count_distinct("seq").alias("legs"))
     done = (
         history.where(F.col("command_id").isNotNull())
@@ -415,7 +510,7 @@ def settle_resume_after_stop(spark, base_dir):
         "legs",
         F.coalesce(F.col("history_legs"), F.lit(0).cast("long")).alias("history_legs"),
     )
-    run_settlement(spark, base_dir, skip_applied=True)
+    run_settlement(spark, base_dir, skip_applied=True, ledger_dir=ledger_dir)
     return status
 
 

@@ -1,5 +1,7 @@
-"""Ledger table sources and sinks: schema-checked Parquet reads, upserts, appends."""
+"""Ledger table sources and sinks: schema-checked reads, storage formats, published versions, upserts, appends."""
 
+from ledgerflow.sources.ledger import Ledger, PublishedLedger
+from ledgerflow.sources.storage import Storage
 from ledgerflow.sources.tables import (
     SchemaMismatch,
     append_rows,
@@ -20,7 +22,7 @@ from ledgerflow.sources.tables import (
 )
 
 __all__ = [
-    "SchemaMismatch", "append_rows", "check_schema", "cut_lineage", "new_run_dir",
+    "Ledger", "PublishedLedger", "SchemaMismatch", "Storage", "append_rows", "check_schema", "cut_lineage", "new_run_dir",
     "read_history", "read_holdings", "read_requests", "read_table", "reset_table",
     "seed_table", "shared_dir", "table_path", "table_scan", "upsert_positions",
     "write_new_version",

@@ -53,10 +53,16 @@ def read_table(spark: SparkSession, path: str, declared: T.StructType, name: str
     return spark.read.schema(declared).parquet(path)
 
 
-def table_scan(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ledger table ``name`` (holdings, transfer_history, transfer_requests)."""
+def table_scan(spark: SparkSession, base_dir, name: str) -> DataFrame:
+    """Read ledger table ``name`` (holdings, transfer_history, transfer_requests).
+
+    ``base_dir`` is a folder of Parquet tables, or a ``Ledger`` that knows where
+    and in which format its tables lie.
+    """
     if name not in S.TABLES:
         raise KeyError(f"unknown ledger table {name!r}; known: {sorted(S.TABLES)}")
+    if not isinstance(base_dir, str):
+        return base_dir.read(spark, name)
     return read_table(spark, table_path(base_dir, name), S.TABLES[name], name)
 
 

@@ -90,14 +90,14 @@ def _key_text(x):
     return (1, "") if _isnull(x) else (0, x)
 
 
-def dedupe(r: pd.DataFrame) -> list[dict]:
+def dedupe(rows: list[dict], first=False) -> list[dict]:
     groups: dict = {}
-    for row in r.to_dict("records"):
+    for row in rows:
         groups.setdefault((row["command_id"], row["seq"]), []).append(row)
     out = []
     for rows in groups.values():
         rows.sort(key=lambda x: (
-            -x["received_at"].value, _key_text(x["pct_text"]), _key_text(x["sender"]),
+            x["received_at"].value * (1 if first else -1), _key_text(x["pct_text"]), _key_text(x["sender"]),
             _key_text(x["receiver"]), _key_text(x["mode"]), x["submitted_at"].value,
         ))
         best = dict(rows[0])
@@ -134,6 +134,7 @@ class Ledger:
         self.senders = set(x for x in history["sender"] if not _isnull(x))
         self.receivers = set(x for x in history["receiver"] if not _isnull(x))
         self.touched: set = set()
+        self.before: dict = {}  # quantities before the present command, of the positions it wrote
 
     def holds(self, name) -> bool:
         return name in self.by_holder
@@ -146,6 +147,7 @@ class Ledger:
         return 0 if q is None else q
 
     def set(self, sec, hol, q) -> None:
+        self.before.setdefault((sec, hol), self.pos.get((sec, hol)))
         if (sec, hol) not in self.pos:
             self.by_holder.setdefault(hol, []).append(sec)
         self.pos[(sec, hol)] = q
@@ -177,25 +179,38 @@ class Ledger:
         return None
 
 
-def settle(base_dir: str, modes=MODES, strict=False, skip_commands=frozenset(), movements=None):
+def settle(base_dir: str, modes=MODES, strict=False, skip_commands=frozenset(), movements=None, effects=None, first=False):
     """Apply the log in command order; returns (positions dict, verdicts dict).
 
     When ``movements`` is a dict it receives {(command_id, seq, security):
-    (sender, receiver, base, credit)} for every share movement.
+    (sender, receiver, base, credit)} for every share movement, and
+    ``effects`` {(command_id, security, holder): (before, after)} for every
+    position that a command wrote. With ``first``, the version of each leg
+    received first counts.
     """
-    moves = {} if movements is None else movements
     h, t, r = load(base_dir)
     opening = {k: v[0] for k, v in current_holdings(h).items()}
-    legs = [x for x in ingest(dedupe(r)) if x["command_id"] not in skip_commands]
+    legs = [x for x in ingest(dedupe(r.to_dict("records"), first)) if x["command_id"] not in skip_commands]
     if set(modes) != set(MODES):
         legs = [x for x in legs if x["mode"] in modes]
     ledger = Ledger(opening, t)
+    verdicts = apply(ledger, legs, strict, movements, effects)
+    return ledger.pos, verdicts
+
+
+def apply(ledger: Ledger, legs: list[dict], strict=False, movements=None, effects=None) -> dict:
+    """Apply typed legs to a ledger in command order; returns their verdicts."""
+    moves = {} if movements is None else movements
+    if strict:
+        for leg in legs:
+            leg.update(sender=_strip(leg["sender"]), receiver=_strip(leg["receiver"]))
     commands: dict = {}
     for leg in legs:
         commands.setdefault(leg["command_id"], []).append(leg)
     verdicts = {}
     for cid in sorted(commands):
         cmd = sorted(commands[cid], key=lambda x: x["seq"])
+        ledger.before = {}
         reasons = {x["seq"]: ledger.reason(x, strict) for x in cmd}
         accepted = []
         singles = [x for x in cmd if reasons[x["seq"]] is None and x["mode"] in ("new", "existing")]
@@ -253,7 +268,9 @@ def settle(base_dir: str, modes=MODES, strict=False, skip_commands=frozenset(),
             ledger.receivers.add(leg["receiver"])
         for leg in cmd:
             verdicts[(cid, leg["seq"])] = reasons[leg["seq"]]
-    return ledger.pos, verdicts
+        if effects is not None:
+            effects.update({(cid, *k): (q or 0, ledger.pos[k]) for k, q in ledger.before.items()})
+    return verdicts
 
 
 def opening_verdicts(base_dir: str, strict=False):
@@ -261,7 +278,7 @@ def opening_verdicts(base_dir: str, strict=False):
     h, t, r = load(base_dir)
     opening = {k: v[0] for k, v in current_holdings(h).items()}
     ledger = Ledger(opening, t)
-    return {(x["command_id"], x["seq"]): ledger.reason(x, strict) for x in ingest(dedupe(r))}
+    return {(x["command_id"], x["seq"]): ledger.reason(x, strict) for x in ingest(dedupe(r.to_dict("records")))}
 
 
 def batch_alone(base_dir: str, gate: bool):
@@ -275,7 +292,7 @@ def batch_alone(base_dir: str, gate: bool):
     h, t, r = load(base_dir)
     opening = {k: v[0] for k, v in current_holdings(h).items()}
     snapshot = Ledger(opening, t)
-    legs = [x for x in ingest(dedupe(r)) if x["mode"] == "batch" and snapshot.reason(x) is None]
+    legs = [x for x in ingest(dedupe(r.to_dict("records"))) if x["mode"] == "batch" and snapshot.reason(x) is None]
     commands: dict = {}
     for leg in legs:
         commands.setdefault(leg["command_id"], []).append(leg)
