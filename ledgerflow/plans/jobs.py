@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, base_dir)``, where ``base_dir`` holds the
 tables ``holdings``, ``transfer_history`` and ``transfer_requests`` as
-Parquet. Jobs that write (settlement, upserts, resets) write only under a
+Parquet, or is a ``Ledger``: tables in another format, or those that an
+earlier run published. Jobs that write (settlement, upserts, resets) write only under a
 fresh folder inside the shared ``spark.checkpoint.dir`` and never touch the
 input tables.
 """
@@ -645,6 +646,8 @@ def transfer_components(spark, base_dir):
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above that SQL can state; used by the tests.
 
+LEDGER_CONVERT_SQL = "SELECT command_id, seq, mode, sender, receiver, pct_text, submitted_at, received_at FROM transfer_requests"
+
 TABLE_SCAN_SQL = "SELECT security, holder, quantity, written_at FROM holdings"
 
 

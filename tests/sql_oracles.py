@@ -17,6 +17,9 @@ PAIRS = {
     "security_totals": (jobs.security_totals, holdings.SECURITY_TOTALS_SQL),
     "ownership_percent": (jobs.ownership_percent, holdings.OWNERSHIP_PERCENT_SQL),
     "top_holders_per_security": (jobs.top_holders_per_security, holdings.TOP_HOLDERS_PER_SECURITY_SQL),
+    "dividend_distribution": (jobs.dividend_distribution, holdings.DIVIDEND_DISTRIBUTION_SQL),
+    "padded_holders_merge": (jobs.padded_holders_merge, holdings.PADDED_HOLDERS_MERGE_SQL),
+    "ledger_convert": (jobs.ledger_convert, jobs.LEDGER_CONVERT_SQL),
     "holder_portfolio": (jobs.holder_portfolio, holdings.HOLDER_PORTFOLIO_SQL),
     "zero_positions": (jobs.zero_positions, holdings.ZERO_POSITIONS_SQL),
     "request_dedupe": (jobs.request_dedupe, requests.REQUEST_DEDUPE_SQL),

@@ -40,8 +40,27 @@ def _by_quarter(base_dir):
     return ledger.pos, want
 
 
-def test_quarters_carry_the_ledger_forward(spark, odd, tmp_path, monkeypatch):
-    after, want = _by_quarter(odd)
+@pytest.fixture
+def three_quarters(spark, tmp_path):
+    """A made-up log over three quarters, with corrections, a command in two quarters and one applied before."""
+    held = [("S1", "Ann", 1000), ("S2", "Ann", None), ("S1", "Bo", 200), ("S1", "Cy", 30), ("S2", "Di", 77)]
+    log = [
+        (1, 0, "existing", "Ann", "Bo", "10", "2025-01-05"), (1, 0, "existing", "Ann", "Bo", "20", "2025-03-31 23:59:59"),
+        (1, 0, "existing", "Ann", "Bo", "90", "2025-04-01"), (2, 0, "new", "Di", "New", "50", "2025-06-30"),
+        (3, 0, "batch", "Ann", "New", "10", "2025-02-01"), (3, 1, "batch", "Cy", "New", "40", "2025-05-01"),
+        (4, 0, "existing", "Cy", "Nobody", "5", "2025-02-02"), (5, 0, "existing", "Ann", "Bo", "50", "2025-02-02"),
+        (6, 0, "existing", "Ann", "New", "50", "2025-09-01"), (7, 0, "existing", "Bo", "Cy", "50", "2025-09-02"),
+    ]
+    folder = write_tables(spark, tmp_path / "stored", held, history=[(5, 0, "Eve", "Old", 50)])
+    moment = lambda text: dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(*r[:6], moment("2025-01-01"), moment(r[6])) for r in log], S.REQUESTS_RAW)
+    tables.append_rows(rows, f"{folder}/transfer_requests.parquet")
+    return folder
+
+
+def test_quarters_carry_the_ledger_forward(spark, three_quarters, tmp_path, monkeypatch):
+    after, want = _by_quarter(three_quarters)
+    assert len({row[0] for row in want}) == 3
     place = str(tmp_path / "ledger")
     # The job stops after the data of its second run is written, before the run is published.
     mark, marked = PublishedLedger._mark, []
@@ -55,14 +74,14 @@ def test_quarters_carry_the_ledger_forward(spark, odd, tmp_path, monkeypatch):
     with monkeypatch.context() as stopped:
         stopped.setattr(PublishedLedger, "_mark", stop_at_second)
         with pytest.raises(RuntimeError, match="stopped"):
-            jobs.ledger_carry_forward(spark, odd, place)
-    ledger = PublishedLedger(spark, place, odd)
+            jobs.ledger_carry_forward(spark, three_quarters, place)
+    ledger = PublishedLedger(spark, place, three_quarters)
     assert ledger.last()["version"] == 1
-    assert set(map(tuple, jobs.ledger_carry_forward(spark, odd, place).collect())) == want
+    assert set(map(tuple, jobs.ledger_carry_forward(spark, three_quarters, place).collect())) == want
     last = ledger.last()
     assert as_table(jobs.current_holdings(spark, ledger.open()).select(*S.KEY, "quantity")) == after
     # Published runs are not repeated.
-    assert set(map(tuple, jobs.ledger_carry_forward(spark, odd, place).collect())) == want
+    assert set(map(tuple, jobs.ledger_carry_forward(spark, three_quarters, place).collect())) == want
     assert ledger.last() == last
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import pytest
 
 import ledger_model as M
@@ -35,7 +37,9 @@ def test_a_sender_who_also_receives_spends_each_share_once(spark, tmp_path):
     assert as_table(jobs.transfer_to_existing(spark, folder)) == {("S", "Ann"): 275, ("S", "Bo"): 100, ("S", "Cy"): 825}
 
 
-def test_reports_match_the_model(spark, base_dir):
+def test_reports_match_the_model(spark, base_dir, monkeypatch):
+    # The reports share one settlement, which takes most of the time.
+    monkeypatch.setattr(jobs, "_settle_log", cache(jobs._settle_log))
     moves, effects = {}, {}
     after, verdicts = M.settle(base_dir, movements=moves, effects=effects)
     before = _opening(base_dir)

@@ -45,7 +45,7 @@ def test_resume_skips_applied_commands(spark, odd):
     applied = {int(c) for c in M.load(odd)[1]["command_id"].dropna()}
     want, _ = M.settle(odd, skip_commands=frozenset(applied))
     run = jobs.run_settlement(spark, odd, skip_applied=True)
-    got = as_table(spark.read.parquet(run["paths"]["holdings"]))
+    got = as_table(jobs.current_holdings(spark, run.open()))
     assert got == want
 
 
