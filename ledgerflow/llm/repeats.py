@@ -20,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.tasks import ship_by_value
-from ledgerflow.llm.common import slices, utf8
+from ledgerflow.llm.common import SLICE_BYTES, slices, utf8
 from ledgerflow.sources import cut_lineage
 
 LENGTH = 100
@@ -144,17 +145,45 @@ def _compare_cells(length: int):
     return run
 
 
-def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text of each asked cell."""
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, as they travel twice to the tasks that cut them."""
+    packer = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         for part in slices(batch, 1):
-            rows = []
-            for doc_id, text, asked in zip(part.column(0).to_pylist(), utf8(part.column(1)), part.column(2).to_pylist()):
-                rows += [(x["anchor"], doc_id, x["start"], text[x["start"] : x["end"]]) for x in asked]
-            columns = list(zip(*rows)) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())], ["anchor", "doc_id", "start", "text"]
-            )
+            packed = [packer.compress(text) for text in utf8(part.column(1))]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+
+def _packed(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", "text").mapInArrow(_pack, "doc_id long, packed binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes, list]]:
+    """Id, text and last column of every row, one text at a time."""
+    unpacker = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for row, doc_id in enumerate(batch.column(0).to_pylist()):
+            yield doc_id, unpacker.decompress(batch.column(1)[row].as_py()), batch.column(2)[row].as_py() or []
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows that end with a text, put together to batches of about ``SLICE_BYTES``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1]) + 64
+        if size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
+
+
+def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text of each asked cell."""
+    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("text", pa.binary())])
+    rows = ((x["anchor"], doc_id, x["start"], text[x["start"] : x["end"]]) for doc_id, text, asked in _unpacked(batches) for x in asked)
+    return _in_batches(rows, schema)
 
 
 def repeated_starts(texts: list[bytes], doc_ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -248,7 +277,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = cut_lineage(found)
     asked = found.where("ask").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("asked"))
     ordered = cut_lineage(
-        texts.join(asked, "doc_id")
+        _packed(texts).join(asked, "doc_id")
         .mapInArrow(_cut_contexts, "anchor long, doc_id long, start long, text binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -273,17 +302,17 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, 1):
-            rows = []
-            for text, spans in zip(utf8(part.column(1)), part.column(2).to_pylist()):
-                spans = merge_spans([(x["start"], x["end"]) for x in spans or []])
-                bounds = [0, *(x for span in spans for x in span), len(text)]
-                kept = b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
-                rows.append((len(text), len(text) - len(kept), len(spans), kept))
-            columns = zip(*rows)
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, t) for c, t in zip(columns, types))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+    """Every text without its spans, and what was removed."""
+
+    def rows() -> Iterator[tuple]:
+        for doc_id, text, found in _unpacked(batches):
+            spans = merge_spans([(x["start"], x["end"]) for x in found])
+            bounds = [0, *(x for span in spans for x in span), len(text)]
+            kept = b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
+            yield doc_id, len(text), len(text) - len(kept), len(spans), kept
+
+    numbers = [(name, pa.int64()) for name in ("doc_id", "n_bytes", "n_removed", "n_spans")]
+    return _in_batches(rows(), pa.schema([*numbers, ("kept", pa.binary())]))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -295,7 +324,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spans = repeated_spans(docs, id_col, text_col, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    joined = texts.join(spans, "doc_id", "left")
+    joined = _packed(texts).join(spans, "doc_id", "left")
     return joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
