@@ -212,7 +212,7 @@ def find_items(
     but are not named. No row moves between tasks. A test set beyond one
     automaton takes one pass over the documents for each group of items.
     """
-    rest = [F.col(c).alias(c) for c in docs.columns if c != text_col]
+    rest = [F.col(f"`{c}`").alias(c) for c in docs.columns if c != text_col]
     rows = docs.select(
         (F.struct(*rest) if rest else F.struct(F.lit(0).alias("_"))).alias("row"),
         F.col(text_col).alias("text"),

@@ -206,11 +206,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     Documents all of whose lines go are left with an empty text. Null texts
     stay null.
     """
-    removed = removed_lines(docs, min_chars=min_chars).select(F.col("doc_id").alias("_id"), F.col("numbers").alias("_numbers"))
-    joined = docs.join(removed, F.col("doc_id") == F.col("_id"), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("_numbers", k)), "\n")
-    text = F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(kept)
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    # The columns travel as one, so that their names clash with none made here.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    joined = rows.join(removed_lines(docs, min_chars=min_chars), "doc_id", "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda line, k: ~F.array_contains("numbers", k)), "\n")
+    text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(kept)
+    return joined.select(*((text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 ship_by_value(__name__)

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from calendar import isleap, monthrange
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.common import free_name
+
 ROUNDS = 8
 # Dates of other years stay as they are.
 YEARS = range(1800, 2200)
@@ -73,8 +76,8 @@ def _anywhere() -> str:
     return rf"(?<![\p{{L}}\d_])(?<!\d[.,])(?:{'|'.join(kinds)})(?![\p{{L}}\d_])"
 
 
-def _keyed(key: str, *parts: Column) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), *(p.cast("string") for p in parts)), 256)
+def _keyed(key: Column, *parts: Column) -> Column:
+    return F.sha2(F.concat_ws("|", key, *(p.cast("string") for p in parts)), 256)
 
 
 def _rounds(left: Column, right: Column, mix: Callable[[Column, Column, Column, bool], Column], join: Callable[[Column, Column], Column]) -> Column:
@@ -91,7 +94,7 @@ def _rounds(left: Column, right: Column, mix: Callable[[Column, Column, Column,
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), state, step, lambda s: join(s["left"], s["right"]))
 
 
-def _permute_number(left: Column, right: Column, sizes: tuple[int | Column, int | Column], key: str, join: Callable[[Column, Column], Column]) -> Column:
+def _permute_number(left: Column, right: Column, sizes: tuple[int | Column, int | Column], key: Column, join: Callable[[Column, Column], Column]) -> Column:
     """Permute the pairs (left, right) below ``sizes``; ``join`` makes the result of the new pair."""
 
     def mix(half: Column, other: Column, i: Column, first: bool) -> Column:
@@ -101,7 +104,7 @@ def _permute_number(left: Column, right: Column, sizes: tuple[int | Column, int
     return _rounds(left.cast("long"), right.cast("long"), mix, join)
 
 
-def _permute_text(text: Column, key: str) -> Column:
+def _permute_text(text: Column, key: Column) -> Column:
     """Permute texts of 64 characters or fewer: ASCII letters and digits change within their kind and place."""
 
     def mix(half: Column, other: Column, i: Column, _: bool) -> Column:
@@ -142,11 +145,15 @@ def _remainder_97(text: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.lit(0), add)
 
 
-def _email(value: Column, key: str) -> Column:
-    return F.concat(_permute_text(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
+def _email(value: Column, key: Column) -> Column:
+    """Addresses that differ in capitals only stay alike; capitals stay in their places."""
+    name = F.substring_index(value, "@", 1)
+    new = _permute_text(F.translate(name, ascii_uppercase, ascii_lowercase), key)
+    cased = F.zip_with(F.split(new, ""), F.split(name, ""), lambda n, old: F.when(old.between("A", "Z"), F.upper(n)).otherwise(n))
+    return F.concat(F.array_join(cased, ""), F.lit("@"), F.substring_index(value, "@", -1))
 
 
-def _iban(value: Column, key: str) -> Column:
+def _iban(value: Column, key: Column) -> Column:
     plain = F.replace(value, F.lit(" "), F.lit(""))
     country, account = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
     made = F.transform(F.array(_permute_text(account, key)), lambda a: F.concat(country, _padded(98 - _remainder_97(F.concat(a, country, F.lit("00"))), 2), a))
@@ -154,13 +161,13 @@ def _iban(value: Column, key: str) -> Column:
     return F.when(valid, _fill(value, made[0]))
 
 
-def _ip(value: Column, key: str) -> Column:
+def _ip(value: Column, key: Column) -> Column:
     octet = lambda k: F.split(value, r"\.")[k].cast("long")
     join = lambda a, b: F.concat_ws(".", *(F.shiftright(x, n).bitwiseAND(F.lit(255)).cast("string") for x in (a, b) for n in (8, 0)))
     return _permute_number(octet(0) * 256 + octet(1), octet(2) * 256 + octet(3), (65536, 65536), key, join)
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """A date written alike: as many digits, and the day first only where it was.
 
     Leap and common years permute among themselves, as do the days of a year
@@ -196,7 +203,7 @@ def _date(value: Column, key: str) -> Column:
     return F.transform(F.array(F.struct(years.alias("years"), F.filter(every, alike).alias("days"))), made)[0]
 
 
-def _ssn(value: Column, key: str) -> Column:
+def _ssn(value: Column, key: Column) -> Column:
     area = _part(value, 1, 3)
     left = (area - 1 - (area > 666).cast("long")) * 99 + _part(value, 5, 2) - 1
 
@@ -207,7 +214,7 @@ def _ssn(value: Column, key: str) -> Column:
     return _permute_number(left, _part(value, 8, 4) - 1, (898 * 99, 9999), key, join)
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     digits = F.regexp_replace(value, "[ -]", "")
     inner = _permute_text(F.substring(digits, F.lit(2), F.length(digits) - 2), key)
     start = F.transform(F.array(inner), lambda x: F.concat(F.substring(digits, 1, 1), x))
@@ -216,7 +223,7 @@ def _card(value: Column, key: str) -> Column:
     return F.when(valid(digits), _fill(value, F.filter(whole, valid)[0]))
 
 
-def _us_phone(value: Column, key: str) -> Column:
+def _us_phone(value: Column, key: Column) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     last = F.substring(digits, -10, 10)
     join = lambda a, b: F.concat(_padded(F.floor(a / 800) + 200, 3), _padded(a % 800 + 200, 3), _padded(b, 4))
@@ -224,7 +231,7 @@ def _us_phone(value: Column, key: str) -> Column:
     return _fill(value, F.concat(F.when(F.length(digits) > 10, F.lit("1")).otherwise(""), new))
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     new = F.concat(F.substring(digits, 1, 3), _permute_text(F.substring(digits, F.lit(4), F.length(digits)), key))
     return F.when(F.length(digits).between(8, 15), _fill(value, new))
@@ -233,11 +240,11 @@ def _phone(value: Column, key: str) -> Column:
 _MAKERS = {"email": _email, "iban": _iban, "ip": _ip, "date": _date, "ssn": _ssn, "card": _card, "us_phone": _us_phone, "phone": _phone}
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one value, or the value itself where it isn't valid."""
     chosen = F
     for kind, pattern in PATTERNS.items():
-        chosen = chosen.when(value.rlike(f"^(?:{pattern})$"), _MAKERS[kind](value, f"{key}|{kind}"))
+        chosen = chosen.when(value.rlike(f"^(?:{pattern})$"), _MAKERS[kind](value, F.concat(key, F.lit(f"|{kind}"))))
     return F.coalesce(chosen, value)
 
 
@@ -246,12 +253,16 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
     Covers e-mail addresses (the domain stays), IBANs, IPv4 addresses, dates
     in digits from 1800 to 2199, US social security numbers, card numbers and
-    phone numbers. Numbers that fail their check stay as they are. The same ``key`` gives the same
-    pseudonyms in every run. Other columns, null and empty texts are unchanged.
+    phone numbers with a country code or in US form. Numbers that fail their
+    check stay as they are. The same ``key`` gives the same pseudonyms in every
+    run. Other columns, null and empty texts are unchanged.
     """
-    text, pattern = F.col(text_col), F.lit(_anywhere())
-    new = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda v: pseudonym(v, key))
+    # Read from a table of one row, the key stands in no plan and no event log.
+    secret = free_name(docs, "secret")
+    columns, docs = docs.columns, docs.crossJoin(F.broadcast(docs.sparkSession.createDataFrame([(key,)], f"`{secret}` string")))
+    text, pattern = F.col(f"`{text_col}`"), F.lit(_anywhere())
+    new = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda v: pseudonym(v, F.col(secret)))
     between = F.split(text, _anywhere(), -1)
     joined = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = F.when(F.regexp_like(text, pattern), joined).otherwise(text)
-    return docs.select(*(changed.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
+    return docs.select(*(changed.alias(c) if c == text_col else F.col(f"`{c}`") for c in columns))

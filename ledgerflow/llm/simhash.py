@@ -205,7 +205,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     """
     found = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
     gone = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 ship_by_value(__name__)

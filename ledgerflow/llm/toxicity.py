@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.tasks import ship_by_value
-from ledgerflow.llm.common import slices, utf8
+from ledgerflow.llm.common import free_name, slices, utf8
 
 WINDOW_WORDS = 4
 DICTIONARY_BYTES = 16 << 10
@@ -191,12 +191,14 @@ def with_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text", s
                 scores = model._score(utf8(part.column(spot)), compressors)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], schema.names)
 
-    return docs.mapInArrow(run, schema)
+    # Numbered on the way in, since Arrow functions take no column with a dot in its name.
+    return docs.toDF(*(f"c{k}" for k in range(len(docs.columns)))).mapInArrow(run, schema)
 
 
 def keep_civil(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more; columns are unchanged."""
-    return with_scores(docs, model, score_col="_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    return with_scores(docs, model, score_col=score).where(F.col(score) < threshold).drop(score)
 
 
 ship_by_value(__name__)

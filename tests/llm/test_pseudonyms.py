@@ -78,6 +78,20 @@ def test_equal_cards_are_linked_whatever_their_spacing_and_the_key_counts(spark)
     assert _pseudonyms(spark, ["4111111111111111"], "other") != [plain]
 
 
+def test_addresses_are_linked_whatever_their_capitals(spark):
+    some, plain, other = _pseudonyms(spark, ["Bob.SMITH@x.com", "bob.smith@x.com", "bob.smyth@x.com"])
+    assert some.lower() == plain != "bob.smith@x.com" and _shape(some) == "Aaa.AAAAA@a.aaa" and other != plain
+
+
+def test_the_key_stands_in_no_plan(spark, capsys):
+    docs = spark.createDataFrame([(1, "4111111111111111", "s", "t")], "doc_id long, text string, secret string, `a.b` string")
+    found = pseudonymize(docs, "made-up-key-for-this-test")
+    assert found.columns == docs.columns
+    found.explain("extended")
+    shown = capsys.readouterr().out
+    assert "sha2" in shown and "made-up-key" not in shown
+
+
 def test_pseudonyms_are_a_permutation(spark):
     days = [date.fromordinal(date(1950, 1, 1).toordinal() + k).isoformat() for k in range(2000)]
     octets = [f"10.0.{a}.{b}" for a in range(8) for b in range(250)]
@@ -106,6 +120,10 @@ def test_dates_of_any_usual_writing_permute_among_dates_written_alike(spark):
     assert _pseudonyms(spark, odd) == odd
 
 
+def test_an_empty_table_stays_empty(spark):
+    assert pseudonymize(spark.createDataFrame([], "doc_id long, text string"), "k").collect() == []
+
+
 def test_other_text_stays(spark):
     texts = [
         None, "", " ", "4111 1111 1111 1112", "1985-02-29", "1.2.3.4.5", "id_4111111111111111", "0.4111111111111111", "000-12-3456",

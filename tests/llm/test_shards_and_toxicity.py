@@ -63,8 +63,10 @@ def test_toxicity_scores_odd_texts(spark):
 
 
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd):
+    """Further columns are named like those that the stages make, and one holds a dot."""
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{odd}/documents.parquet")
+    docs = docs.selectExpr("*", *(f"doc_id as `{c}`" for c in ("_id", "_numbers", "numbers", "row", "toxicity", "_toxicity", "found", "a.b")))
     sizes = [docs.count()]
     for k, (_, stage) in enumerate(corpus_pipeline.STAGES):
         found = stage(spark, docs, odd)
