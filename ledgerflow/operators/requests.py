@@ -11,7 +11,7 @@ from ledgerflow.functions import parse_pct, strip_control
 RAW_COLUMNS = [f.name for f in S.REQUESTS_RAW.fields]
 
 
-def _version_order(first: bool = False) -> list:
+def version_order(first: bool = False) -> list:
     """Latest (or first) received copy first; then the smallest text, by code point, null last."""
     return [
         F.col("received_at").asc() if first else F.col("received_at").desc(),
@@ -32,7 +32,7 @@ def request_dedupe(raw: DataFrame, first: bool = False) -> DataFrame:
     A single shuffle on the leg key; the window keeps the first row per key
     and counts the key's rows in the same pass.
     """
-    w = Window.partitionBy(*S.LEG_KEY).orderBy(*_version_order(first))
+    w = Window.partitionBy(*S.LEG_KEY).orderBy(*version_order(first))
     wall = Window.partitionBy(*S.LEG_KEY)
     return (
         raw.select(*RAW_COLUMNS)
