@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
 from ledgerflow.functions import parse_pct, strip_control
+from ledgerflow.sources import cut_lineage
+
+# What a sender without any leg is taken for, and how many legs that counts for.
+_PRIOR, _PRIOR_LEGS = 0.5, 2.0
 
 FEATURES = [
     "mode_unknown", "mode_new", "mode_existing", "mode_batch",
@@ -58,60 +62,43 @@ def leg_features(deduped: DataFrame) -> DataFrame:
     )
 
 
-def _sender_history(train: DataFrame) -> DataFrame:
-    """Smoothed refusal rate per sender over the training legs (one aggregate)."""
-    prior = 0.5
-    weight = 2.0
-    return train.groupBy("sender").agg(
-        ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias("sender_refusal_rate"),
-        F.lit(1.0).alias("sender_seen"),
-    )
-
-
-def rejection_risk(deduped: DataFrame, rejected: DataFrame, holdout_fraction: float = 0.2,
-                   max_iter: int = 50) -> tuple[DataFrame, dict]:
-    """Train on earlier legs, score every leg; returns (scores, metrics).
+def with_sender_record(legs: DataFrame) -> DataFrame:
+    """Add how often the sender's other training legs were refused, and whether it has any.
 
-    scores: command_id, seq, risk (probability of refusal), refused (the
-    verdict against the opening snapshot), held_out (scored by a model that
-    never saw it). metrics: area under ROC and accuracy at 0.5 on held-out legs.
+    ``legs`` have ``sender``, ``label`` and ``held_out``. A training leg's own
+    label stays out of its rate, or the model would learn from the answer. Few
+    legs pull the rate towards one half.
+    """
+    training = legs.where(~F.col("held_out")).groupBy(F.col("sender").alias("_sender"))
+    record = training.agg(F.sum("label").alias("_refused"), F.count(F.lit(1)).alias("_legs"))
+    own = (~F.col("held_out")).cast("double")
+    joined = legs.join(record, F.col("sender").eqNullSafe(F.col("_sender")), "left")
+    others = F.coalesce(F.col("_legs"), F.lit(0)) - own
+    refused = F.coalesce(F.col("_refused"), F.lit(0.0)) - own * F.col("label")
+    return joined.withColumns({
+        "sender_refusal_rate": (refused + F.lit(_PRIOR * _PRIOR_LEGS)) / (others + F.lit(_PRIOR_LEGS)),
+        "sender_seen": (others > 0).cast("double"),
+    }).drop("_sender", "_refused", "_legs")
+
+
+def rejection_risk(deduped: DataFrame, rejected: DataFrame, holdout_fraction: float = 0.2, max_iter: int = 50) -> DataFrame:
+    """Train on earlier legs and score every leg.
+
+    Returns command_id, seq, risk (probability of refusal), refused (the
+    verdict against the opening snapshot) and held_out (submitted after the
+    training legs, so that the model has not seen it).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     labels = rejected.select(*S.LEG_KEY, F.lit(1.0).alias("_r"))
-    base = leg_features(deduped).join(labels, S.LEG_KEY, "left").withColumn(
-        "label", F.coalesce(F.col("_r"), F.lit(0.0))
-    ).drop("_r")
-    cutoff = base.select(
-        F.percentile_approx(F.unix_micros("submitted_at"), 1.0 - holdout_fraction, 10000).alias("c")
-    )
-    base = base.crossJoin(F.broadcast(cutoff)).withColumn(
-        "held_out", F.unix_micros("submitted_at") > F.col("c")
-    ).drop("c")
-    base = base.persist()
-    train = base.where(~F.col("held_out"))
-    senders = _sender_history(train)
-    enriched = base.join(senders, "sender", "left").fillna(
-        {"sender_refusal_rate": 0.5, "sender_seen": 0.0}
-    )
+    base = leg_features(deduped).join(labels, S.LEG_KEY, "left").withColumn("label", F.coalesce("_r", F.lit(0.0))).drop("_r")
+    cutoff = base.select(F.percentile_approx(F.unix_micros("submitted_at"), 1.0 - holdout_fraction, 10000).alias("c"))
+    later = F.coalesce(F.unix_micros("submitted_at") > F.col("c"), F.lit(False))
+    legs = cut_lineage(with_sender_record(base.crossJoin(F.broadcast(cutoff)).withColumn("held_out", later).drop("c")))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001)
-    model = Pipeline(stages=[assembler, lr]).fit(enriched.where(~F.col("held_out")))
-    scored = model.transform(enriched)
-    from pyspark.ml.functions import vector_to_array
-
-    scored = scored.withColumn("risk", vector_to_array("probability")[1])
-    test = scored.where(F.col("held_out"))
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
-    ).evaluate(test)
-    acc_row = test.agg(F.avg(((F.col("risk") >= 0.5).cast("double") == F.col("label")).cast("double")).alias("a")).first()
-    metrics = {"auc": float(auc), "accuracy": float(acc_row["a"]) if acc_row["a"] is not None else float("nan")}
-    out = scored.select(
-        "command_id", "seq", "risk", (F.col("label") == 1.0).alias("refused"), "held_out"
-    )
-    base.unpersist()
-    return out, metrics
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001)
+    scored = Pipeline(stages=[assembler, regression]).fit(legs.where(~F.col("held_out"))).transform(legs)
+    return scored.select(*S.LEG_KEY, vector_to_array("probability")[1].alias("risk"), (F.col("label") == 1.0).alias("refused"), "held_out")

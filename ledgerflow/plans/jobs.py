@@ -627,8 +627,7 @@ def similar_holder_names(spark, base_dir):
 def rejection_risk_model(spark, base_dir):
     """Refusal risk of every leg from a model trained on earlier legs' verdicts."""
     _, _, rejected = _opening_outcome(spark, base_dir)
-    scores, _ = risk.rejection_risk(_deduped(spark, base_dir), rejected)
-    return scores
+    return risk.rejection_risk(_deduped(spark, base_dir), rejected)
 
 
 # --------------------------------------------------------------------------

@@ -165,12 +165,8 @@ def empty_like(spark: SparkSession, declared: T.StructType) -> DataFrame:
 
 
 def reset_table(spark: SparkSession, path: str, declared: T.StructType) -> str:
-    """Empty a table in place, keeping its schema.
-
-    The empty frame reads nothing from ``path``, so overwriting is safe here.
-    """
-    empty_like(spark, declared).write.mode("overwrite").parquet(path)
-    return path
+    """Write an empty table of the given schema to a new path; stored rows are never deleted."""
+    return write_new_version(empty_like(spark, declared), path)
 
 
 def seed_table(df: DataFrame, path: str, declared: T.StructType) -> str:

@@ -10,9 +10,9 @@ T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 # Three made-up holders and their opening positions, used only as test input.
 SEED = [
-    ("Share1", "Jim", 1000), ("Share3", "Jim", 250),
-    ("Share1", "Pam", 500), ("Share2", "Pam", 500), ("Share3", "Pam", 250),
-    ("Share2", "Dwight", 500), ("Share3", "Dwight", 500),
+    ("ALFA", "Rosa", 1200), ("GAMMA", "Rosa", 310),
+    ("ALFA", "Idris", 700), ("BETA", "Idris", 900), ("GAMMA", "Idris", 130),
+    ("BETA", "Tomke", 640), ("GAMMA", "Tomke", 880),
 ]
 
 

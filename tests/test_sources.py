@@ -58,9 +58,12 @@ def test_append_and_reset_keep_schema(spark, tmp_path):
     tables.seed_table(hist, path, S.HISTORY)
     tables.append_rows(hist, path)
     assert tables.read_table(spark, path, S.HISTORY).count() == 4
-    tables.reset_table(spark, path, S.HISTORY)
-    back = tables.read_table(spark, path, S.HISTORY)
+    empty = tables.reset_table(spark, f"{tmp_path}/empty", S.HISTORY)
+    back = tables.read_table(spark, empty, S.HISTORY)
     assert back.count() == 0 and back.schema == S.HISTORY
+    with pytest.raises(Exception):  # stored rows stay
+        tables.reset_table(spark, path, S.HISTORY)
+    assert tables.read_table(spark, path, S.HISTORY).count() == 4
 
 
 def test_jobs_write_under_the_shared_folder(spark, small):
