@@ -1,4 +1,4 @@
-"""Drop lines that repeat an earlier line exactly or, unless short, with one character changed.
+"""Drop lines that repeat an earlier line exactly or with one character changed.
 
 Two lines are one edit apart when deleting one character from either, or from
 both at the same place, makes them equal. So each line is spread to its
@@ -24,8 +24,6 @@ from ledgerflow.functions.tasks import ship_by_value
 from ledgerflow.llm.common import slices, utf8
 from ledgerflow.sources import cut_lineage
 
-# Shorter lines go only when they are equal: one character makes other words of a few.
-MIN_CHARS = 20
 BLOCKS = 2
 # Bits of a bitmap, which goes to every task: 2 MB.
 _BITS = 1 << 24
@@ -97,11 +95,8 @@ def _number(line: str = "line") -> Column:
     return F.conv(F.hex(F.substring(line, 9, 8)), 16, -10).cast("long")
 
 
-def _list_lines(min_chars: int, marks: np.ndarray | None = None):
-    """Place and hash of each line that isn't empty, with its block keys or, given marks, the text of marked lines.
-
-    Lines under ``min_chars`` have no block keys.
-    """
+def _list_lines(marks: np.ndarray | None = None):
+    """Place and hash of each line that isn't empty, with its block keys or, given marks, the text of marked lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -118,7 +113,7 @@ def _list_lines(min_chars: int, marks: np.ndarray | None = None):
                     hashes = np.frombuffer(b"".join(r[2] for r in rows), ">i8")[1::2].astype(np.int64)
                     rows = [rows[k] for k in np.flatnonzero(_marked(marks, hashes))]
                 docs, numbers, ids, lines = zip(*rows) if rows else [[]] * 4
-                last = pa.array(lines, pa.string()) if marks is not None else pa.array([_keys(x) if len(x) >= min_chars else [] for x in lines], pa.list_(pa.int64()))
+                last = pa.array(lines, pa.string()) if marks is not None else pa.array(map(_keys, lines), pa.list_(pa.int64()))
                 columns = [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(ids, pa.binary()), last]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "number", "line", "keys" if marks is None else "text"])
 
@@ -151,14 +146,14 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(whole, pa.bool_()), *place], ["variant", "whole", "doc_id", "number"])
 
 
-def _near_lines(texts: DataFrame, distinct: DataFrame, min_chars: int) -> DataFrame:
+def _near_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """Distinct lines within one edit of an earlier one, by the place of their first occurrence."""
     # A key is of use when two different lines hold it; only two numbers are shuffled per key and task.
     number = distinct.select(_number().alias("line"), F.explode("keys").alias("key"))
     shared = cut_lineage(number.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("key"))
-    keyed = distinct.select("line", "keys").where(F.size("keys") > 0).mapInArrow(_marked_keys(_bitmap(shared)), "line binary, block int, key long")
+    keyed = distinct.select("line", "keys").mapInArrow(_marked_keys(_bitmap(shared)), "line binary, block int, key long")
     wanted = cut_lineage(keyed.join(shared, "key").groupBy("line").agg(F.collect_set("block").alias("blocks")))
-    wanted_lines = texts.mapInArrow(_list_lines(min_chars, _bitmap(wanted.select(_number()))), "doc_id long, number int, line binary, text string")
+    wanted_lines = texts.mapInArrow(_list_lines(_bitmap(wanted.select(_number()))), "doc_id long, number int, line binary, text string")
     # Of equal lines the first place counts, so copies merge before they are shuffled.
     first = wanted_lines.groupBy("line").agg(F.min(F.struct("doc_id", "number", "text")).alias("first"))
     lines = cut_lineage(first.join(wanted, "line").select("line", "first.*", "blocks"))
@@ -176,31 +171,31 @@ def _near_lines(texts: DataFrame, distinct: DataFrame, min_chars: int) -> DataFr
     return checked.where(F.levenshtein("place_text", "other_text", 1) >= 0).select(F.col("place").alias("first")).distinct()
 
 
-def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, numbers): the lines of each document that repeat an earlier line.
 
     A line counts without the white space around it. It goes when an earlier
     line of the input (smaller document id, then smaller line number, from 0)
     is equal or one inserted, deleted or changed character away, whether or
-    not that line stays itself. Lines under ``min_chars`` are only compared for
-    equality; empty lines stay. Rows with a null id take no part; rows that
+    not that line stays itself. That holds for lines of any length; empty
+    lines stay and are compared with none. Rows with a null id take no part; rows that
     repeat an id count as one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    lines = texts.mapInArrow(_list_lines(min_chars), "doc_id long, number int, line binary, keys array<long>")
+    lines = texts.mapInArrow(_list_lines(), "doc_id long, number int, line binary, keys array<long>")
     place = F.struct("doc_id", "number")
     distinct = cut_lineage(
         lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.any_value("keys").alias("keys"))
     )
-    near = _near_lines(texts, distinct, min_chars).withColumn("near", F.lit(True))
+    near = _near_lines(texts, distinct).withColumn("near", F.lit(True))
     judged = distinct.select("line", "first", "last").join(near, "first", "left").where("near or first <> last")
     judged = cut_lineage(judged.select("line", "first", "near"))
-    again = texts.mapInArrow(_list_lines(min_chars, _bitmap(judged.select(_number()))), "doc_id long, number int, line binary, text string")
+    again = texts.mapInArrow(_list_lines(_bitmap(judged.select(_number()))), "doc_id long, number int, line binary, text string")
     gone = again.select("line", place.alias("place")).join(judged, "line").where((F.col("place") != F.col("first")) | F.col("near"))
     return gone.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.number").alias("numbers"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one; columns are unchanged.
 
     Documents all of whose lines go are left with an empty text. Null texts
@@ -208,7 +203,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     """
     # The columns travel as one, so that their names clash with none made here.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    joined = rows.join(removed_lines(docs, min_chars=min_chars), "doc_id", "left")
+    joined = rows.join(removed_lines(docs), "doc_id", "left")
     kept = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda line, k: ~F.array_contains("numbers", k)), "\n")
     text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(kept)
     return joined.select(*((text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -186,7 +186,7 @@ def _one_edit(a: str, b: str) -> bool:
 
 def test_line_dedup_equals_a_comparison_of_all_lines(spark):
     rng = random.Random(4)
-    base = ["".join(rng.choice("abcdé f") for _ in range(rng.randrange(17, 34))) for _ in range(25)]
+    base = ["".join(rng.choice("abcdé f") for _ in range(rng.choice([1, 2, 3, 5, 9, 20, 33]))) for _ in range(40)]
     rows = [(0, None), (1, ""), (2, "\n\n")]
     for i in range(3, 70):
         lines = []
@@ -202,10 +202,9 @@ def test_line_dedup_equals_a_comparison_of_all_lines(spark):
         kept = []
         for line in (text or "").split("\n"):
             plain = line.strip()
-            long = lambda x: len(x) >= line_dedup.MIN_CHARS
-            if not plain or not any(plain == x or long(plain) and long(x) and _one_edit(plain, x) for x in seen):
+            if not plain or not any(_one_edit(plain, x) for x in seen):
                 kept.append(line)
-            seen.append(plain)
+            seen += [plain] if plain else []
         expected[i] = None if text is None else "\n".join(kept)
     docs = spark.createDataFrame([(i, t, i) for i, t in rows], "doc_id long, text string, number int").repartition(4)
     found = line_dedup.drop_repeated_lines(docs)
@@ -213,9 +212,9 @@ def test_line_dedup_equals_a_comparison_of_all_lines(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
 
 
-def test_short_lines_go_when_they_are_equal(spark):
+def test_short_lines_go_like_long_ones(spark):
     docs = spark.createDataFrame([(1, "Read more\n\nOne"), (2, "Two\n\n Read more \nRead mare\nTwo")], "doc_id long, text string")
-    assert {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: "Read more\n\nOne", 2: "Two\n\nRead mare"}
+    assert {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: "Read more\n\nOne", 2: "Two\n"}
 
 
 def _cosine(a, b) -> float:
