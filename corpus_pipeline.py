@@ -34,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Leave out lines that are equal to an earlier line or, unless short, one character from it."""
+    """Leave out lines that are equal to an earlier line or one character from it."""
     return _counted(line_dedup.drop_repeated_lines(docs))
 
 
