@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerflow import schema as S
+from ledgerflow.operators import graph
 from ledgerflow.plans import jobs
 from ledgerflow.sources import table_path
 
@@ -29,3 +30,10 @@ def test_settlement_reduces_the_stored_holdings_once(spark, tmp_path):
     assert reasons == {10: None, 11: S.SENDER_WAS_RECEIVER, **dict.fromkeys((12, 13, 14), S.RECEIVER_UNKNOWN)}
     # Legs to a receiver who never holds anything do not wait for each other.
     assert result.rounds == 2
+
+
+def test_provenance_stores_every_pair_once(spark):
+    history = spark.createDataFrame([(1, 0, s, r, 5) for s, r in ("ab", "bc", "cd", "de")], S.HISTORY)
+    pairs = graph.share_provenance(history)
+    assert {tuple(r) for r in pairs.collect()} == {(a, b, ord(b) - ord(a)) for a in "abcd" for b in "bcde" if a < b}
+    assert spark.read.parquet(*pairs.inputFiles()).count() == pairs.count()
