@@ -1,4 +1,4 @@
-"""The fold over sender positions."""
+"""The fold over sender positions, and reports that follow only what they need."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 
 import pyarrow as pa
 
-from ledgerflow.operators import settlement
+from ledgerflow.operators import outcomes, settlement
 
 
 def _legs(seed: int) -> pa.Table:
@@ -35,3 +35,11 @@ def test_fold_does_not_depend_on_where_batches_end():
         assert sum("'out_kind': 1" in row for row in whole) == 5
         for size in (1, 2, 5):
             assert _folded(legs.to_batches(max_chunksize=size)) == whole
+
+
+def test_reach_bounds_overdrawn_senders_and_receivers(spark):
+    current = spark.createDataFrame([("S", "low", -100), ("S", "pool", 10), ("S", "idle", None)], "security string, holder string, quantity long")
+    sent = spark.createDataFrame([("S", "low", 150)], current.schema)
+    moves = spark.createDataFrame([("S", "low", "pool", -100, -250), ("S", "x", "pool", 90, 40)], "security string, sender string, receiver string, base long, credit long")
+    found = {r["holder"]: r["reach"] for r in outcomes.largest_reach(current, sent, moves).collect()}
+    assert found == {"low": 150, "pool": 50, "idle": 0, "x": 90}
