@@ -7,6 +7,8 @@ import random
 import pyarrow as pa
 
 from ledgerflow.operators import outcomes, settlement
+from ledgerflow.plans import jobs
+from tables_for_tests import SEED, write_tables
 
 
 def _legs(seed: int) -> pa.Table:
@@ -37,6 +39,17 @@ def test_fold_does_not_depend_on_where_batches_end():
             assert _folded(legs.to_batches(max_chunksize=size)) == whole
 
 
+def test_differences_come_from_what_the_run_wrote(spark, tmp_path):
+    log = [(1, 0, "new", "Rosa", "Nils", "10"), (2, 0, "existing", "Idris", "Tomke", "0")]
+    found = jobs.holdings_diff(spark, write_tables(spark, tmp_path, SEED, requests=log))
+    assert all("/changed/" in f for f in found.inputFiles())
+    assert {tuple(r) for r in found.collect()} == {
+        ("ALFA", "Rosa", 1200, 1080, -120), ("GAMMA", "Rosa", 310, 279, -31),
+        ("ALFA", "Nils", None, 120, 120), ("GAMMA", "Nils", None, 31, 31),
+        ("ALFA", "Tomke", None, 0, 0),
+    }
+
+
 def test_reach_bounds_overdrawn_senders_and_receivers(spark):
     current = spark.createDataFrame([("S", "low", -100), ("S", "pool", 10), ("S", "idle", None)], "security string, holder string, quantity long")
     sent = spark.createDataFrame([("S", "low", 150)], current.schema)
