@@ -6,6 +6,7 @@ import pytest
 
 from ledgerflow import schema as S
 from ledgerflow.operators import requests, settlement
+from ledgerflow.plans import jobs
 from ledgerflow.sources import tables
 from tables_for_tests import SEED, write_tables
 
@@ -54,3 +55,13 @@ def test_legs_in_force_do_not_need_the_time_of_submission(spark, tmp_path):
     found = requests.legs_in_force(raw).select(columns)
     assert "submitted_at" not in _plan(found)
     assert sorted(found.collect()) == sorted(requests.request_ingest(requests.request_dedupe(raw)).select(columns).collect())
+
+
+def test_changes_stand_in_the_published_holdings(spark, tmp_path):
+    held = [*SEED, ("BETA", "Wilma", 5)]  # who takes no part in the log
+    ledger = jobs.run_settlement(spark, write_tables(spark, tmp_path, held, requests=LOG), run="one")
+    marker = ledger.find("one")
+    stored = spark.read.parquet(marker["holdings"])
+    changed = ledger.changed(marker)
+    assert sorted(map(str, stored.where("existed is not null").select(changed.columns).collect())) == sorted(map(str, changed.collect()))
+    assert stored.count() == 11 and changed.count() == 10
