@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import time
+
 from ledgerflow import schema as S
 from ledgerflow.operators import graph
 from ledgerflow.plans import jobs
-from ledgerflow.sources import table_path
+from ledgerflow.sources import store_rows, table_path
 
 
 def _tables(spark, root: str) -> str:
@@ -37,3 +40,19 @@ def test_provenance_stores_every_pair_once(spark):
     pairs = graph.share_provenance(history)
     assert {tuple(r) for r in pairs.collect()} == {(a, b, ord(b) - ord(a)) for a in "abcd" for b in "bcde" if a < b}
     assert spark.read.parquet(*pairs.inputFiles()).count() == pairs.count()
+
+
+def test_stored_steps_leave_no_shuffle_files_behind(spark):
+    settings = ["spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"]
+    before = [spark.conf.get(name) for name in settings]
+    folders = [str(d) for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    shuffled = lambda: {f for d in folders for f in glob.glob(f"{d}/*/shuffle_*")}
+    old = shuffled()
+    assert store_rows(spark.range(1000).selectExpr("id % 7 k").groupBy("k").count()).agg({"count": "sum"}).first()[0] == 1000
+    for _ in range(50):  # files are removed in the background
+        left = {f for f in shuffled() - old if f.endswith(".data")}
+        if len(left) <= 1:  # that of the sum above
+            break
+        time.sleep(0.1)
+    assert len(left) <= 1
+    assert [spark.conf.get(name) for name in settings] == before
