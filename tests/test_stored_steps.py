@@ -56,3 +56,10 @@ def test_stored_steps_leave_no_shuffle_files_behind(spark):
         time.sleep(0.1)
     assert len(left) <= 1
     assert [spark.conf.get(name) for name in settings] == before
+
+
+def test_next_run_opens_published_positions_as_they_are(spark, tmp_path):
+    first = jobs.run_settlement(spark, _tables(spark, str(tmp_path)), run="one")
+    opened = jobs._opened_positions(spark, first)
+    assert all(f"{first.find('one')['holdings']}/" in f for f in opened.inputFiles())
+    assert opened.count() == opened.select("security", "holder").distinct().count() > 0
